@@ -1,0 +1,27 @@
+"""Joins to small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are shipped to every task; above it the
+# join falls back to a shuffle join chosen by the planner.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``lookup`` for broadcast if it provably has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
+    the lookup is unexpectedly large; in that case no hint is given and Spark's
+    own size-based planning (and adaptive execution) picks the join.
+    """
+    rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup
+
+
+def label_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join facts to a lookup, broadcasting the lookup when it is small."""
+    return facts.join(bounded_broadcast(lookup, max_rows), on, how)
