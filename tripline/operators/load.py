@@ -68,15 +68,16 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, target_path: str, key
 
 
 def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,
-                    partition_col: str, emptied: Sequence = ()) -> None:
+                    partition_col: str, emptied: Sequence = (), schema=None) -> None:
     """Replace the target's partitions present in the staged table, then empty ``emptied``.
 
-    Dynamic partition overwrite rewrites exactly the partitions that the staged
-    rows fall in and leaves all others untouched. Partitions listed in
-    ``emptied`` lost all their rows; each is overwritten with an empty file of the
-    table's schema so it reads as empty.
+    Dynamic partition overwrite rewrites exactly the partitions the staged rows
+    fall in and leaves all others untouched. Partitions listed in ``emptied``
+    lost all their rows; each is overwritten with an empty file of the table's
+    schema, so it reads as empty.
     """
-    staged = spark.read.parquet(staged_path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    staged = reader.parquet(staged_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target_path))
     body = staged.drop(partition_col).limit(0)
@@ -84,6 +85,68 @@ def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,
         body.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={value}")
 
 
+def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str,
+                       content: DataFrame, affected: Sequence, staging_path: str) -> None:
+    """Make ``content`` the whole new content of the ``affected`` partitions.
+
+    ``content`` usually reads the target itself, so it is first written to a
+    fresh staging folder; only then are the target's partitions replaced. The
+    partition values are few (one per month or day of the window), so listing
+    which of them kept rows is a small collect.
+    """
+    content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    staged = spark.read.schema(content.schema).parquet(staging_path)
+    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    emptied = [p for p in affected if p not in kept]
+    swap_partitions(spark, staging_path, target_path, partition_col, emptied, content.schema)
+
+
+def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_col: str,
+                   start, end, partition_col: str, partitions: Sequence, staging_path: str) -> None:
+    """Delete the target's rows with ``start <= ts_col < end`` and insert ``fresh``.
+
+    ``partitions`` are the partition values the window overlaps; only those are
+    rewritten, as the target's rows outside the window plus the fresh rows. A
+    window with no fresh rows leaves its rows deleted; a rerun rewrites the same
+    content.
+    """
+    window = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
+    fresh_in = fresh.where(window)
+    if path_exists(spark, target_path):
+        old = spark.read.parquet(target_path).where(F.col(partition_col).isin(list(partitions)))
+        content = old.where(~window | F.col(ts_col).isNull()).unionByName(fresh_in)
+    else:
+        content = fresh_in
+    rewrite_partitions(spark, target_path, partition_col, content.select(*fresh.columns),
+                       partitions, staging_path)
+
+
+def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],
+                  partition_col: str, staging_path: str) -> None:
+    """Merge ``batch`` into the target: rows with a matching key are replaced, others inserted.
+
+    Only partitions that receive batch rows or hold an old version of a batch
+    key are rewritten. Finding the latter is a semi join of the target's key and
+    partition columns (a pruned scan) with the batch keys.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    target = spark.read.parquet(target_path)
+    old_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
+    affected = sorted({r[0] for r in batch.select(partition_col).distinct()
+                      .union(old_parts.select(partition_col).distinct()).distinct().collect()},
+                      key=str)
+    kept = (target.where(F.col(partition_col).isin(affected))
+            .join(batch_keys, list(keys), "left_anti"))
+    content = kept.unionByName(batch.select(*target.columns))
+    rewrite_partitions(spark, target_path, partition_col, content, affected, staging_path)
+
+
+def delete_insert_by_key(spark: SparkSession, target_path: str, batch: DataFrame,
+                         keys: Sequence[str], partition_col: str, staging_path: str) -> None:
+    """Replace every target row whose key occurs in the batch with the batch rows."""
+    upsert_by_key(spark, target_path, batch, keys, partition_col, staging_path)
+
+
 def replace_keys(spark: SparkSession, target: DataFrame, batch: DataFrame,
                  keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from the batch, plus every batch row."""
