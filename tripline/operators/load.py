@@ -130,14 +130,16 @@ def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys:
     partition columns (a pruned scan) with the batch keys.
     """
     batch_keys = batch.select(*keys).distinct()
-    target = spark.read.parquet(target_path)
+    target = spark.read.option("mergeSchema", "true").parquet(target_path)
     old_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
     affected = sorted({r[0] for r in batch.select(partition_col).distinct()
                       .union(old_parts.select(partition_col).distinct()).distinct().collect()},
                       key=str)
     kept = (target.where(F.col(partition_col).isin(affected))
             .join(batch_keys, list(keys), "left_anti"))
-    content = kept.unionByName(batch.select(*target.columns))
+    # New batch columns are appended to the table; earlier rows read them as NULL.
+    added = [c for c in batch.columns if c not in target.columns]
+    content = kept.unionByName(batch, allowMissingColumns=True).select(*target.columns, *added)
     rewrite_partitions(spark, target_path, partition_col, content, affected, staging_path)
 
 

@@ -219,13 +219,20 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- whole-input builds
 
 
+def fact_from_raw(green: DataFrame, yellow: DataFrame, payment_types: DataFrame,
+                  zones: DataFrame) -> DataFrame:
+    """The trip fact as one lazy plan over raw green and yellow trips and the seeds."""
+    trips = conform_trips(stage_green(green), stage_yellow(yellow), payment_types)
+    return trip_fact(trips, zone_dimension(zones))
+
+
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy plan of the trip fact over the raw tables in ``data_dir``."""
     session.prepare(spark)
-    trips = conform_trips(stage_green(read_table(spark, data_dir, "green_trips")),
-                          stage_yellow(read_table(spark, data_dir, "yellow_trips")),
-                          read_table(spark, data_dir, "payment_types"))
-    return trip_fact(trips, zone_dimension(read_table(spark, data_dir, "taxi_zones")))
+    return fact_from_raw(read_table(spark, data_dir, "green_trips"),
+                         read_table(spark, data_dir, "yellow_trips"),
+                         read_table(spark, data_dir, "payment_types"),
+                         read_table(spark, data_dir, "taxi_zones"))
 
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
