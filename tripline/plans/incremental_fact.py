@@ -51,3 +51,14 @@ def load_fact(spark: SparkSession, target_path: str, fact: DataFrame, staging_pa
     fresh = stamped.where(F.col("pickup_datetime") > F.lit(high_water))
     upsert_by_key(spark, target_path, fresh, ["trip_id"], PARTITION, staging_path)
     return 0
+
+
+def merge_fact(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str) -> None:
+    """Merge fact rows by ``trip_id``: matching stored rows are replaced, others inserted.
+
+    Only the pickup months that receive batch rows, or hold an old version of a
+    batch key, are rewritten; merging the same batch again changes nothing.
+    """
+    enforce_contract(batch.select(*CONTRACT_COLUMNS))
+    stamped = batch.withColumn(PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
+    upsert_by_key(spark, target_path, stamped, ["trip_id"], PARTITION, staging_path)

@@ -74,16 +74,25 @@ def _stage_common(raw: DataFrame, prefix: str) -> list:
     ]
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Typed, renamed yellow trips with a vendor; nothing else is filtered."""
+def _extra(extra) -> list:
+    return [safe_cast(name, data_type).alias(name) for name, data_type in extra]
+
+
+def stage_yellow(raw: DataFrame, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Typed, renamed yellow trips with a vendor; nothing else is filtered.
+
+    ``extra`` names further source columns, with their types, to carry along
+    after the standard ones (how a new source column reaches the fact).
+    """
     return raw.where(F.col("VendorID").isNotNull()).select(
         *_stage_common(raw, "tpep"),
         *[to_money(c).alias(c) for c in YELLOW_MONEY],
         safe_cast("payment_type", "int").alias("payment_type"),
+        *_extra(extra),
     )
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """Typed, renamed green trips with a vendor, plus trip type and e-hail fee."""
     common = _stage_common(raw, "lpep")
     return raw.where(F.col("VendorID").isNotNull()).select(
@@ -91,6 +100,7 @@ def stage_green(raw: DataFrame) -> DataFrame:
         safe_cast("trip_type", "int").alias("trip_type"),
         *[to_money(c).alias(c) for c in GREEN_MONEY],
         safe_cast("payment_type", "int").alias("payment_type"),
+        *_extra(extra),
     )
 
 
@@ -130,7 +140,9 @@ def conform_trips(green: DataFrame, yellow: DataFrame, payment_types: DataFrame)
         "ehail_fee": F.lit(0).cast("decimal(18,3)"),
     })
     green_aligned = green.withColumn("service_type", F.lit("Green"))
+    extra = [c for c in green.columns if c not in INT_TRIPS_COLUMNS]
     body = [c for c in INT_TRIPS_COLUMNS if c not in ("trip_id", "payment_type_description")]
+    body += extra
     unioned = (green_aligned.unionByName(yellow_aligned)
                .withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
                .select(*body))
@@ -143,7 +155,7 @@ def conform_trips(green: DataFrame, yellow: DataFrame, payment_types: DataFrame)
     labelled = keyed.join(bounded_broadcast(labels), keyed.payment_type == labels._code, "left")
     return labelled.withColumn(
         "payment_type_description", F.coalesce("_description", F.lit("Unknown"))
-    ).select(*INT_TRIPS_COLUMNS)
+    ).select(*INT_TRIPS_COLUMNS, *extra)
 
 
 # ---------------------------------------------------------------- dimensions and fact
@@ -168,7 +180,9 @@ def trip_fact(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
               .join(dropoff, F.col("dropoff_location_id") == dropoff._do, "left"))
     with_duration = joined.withColumn(
         "trip_duration_minutes", minutes_crossed("pickup_datetime", "dropoff_datetime"))
-    return with_duration.select(*[name for name, _ in FCT_TRIPS_CONTRACT])
+    contract = [name for name, _ in FCT_TRIPS_CONTRACT]
+    extra = [c for c in trips.columns if c not in contract]
+    return with_duration.select(*contract, *extra)
 
 
 def contract_report(df: DataFrame, contract=FCT_TRIPS_CONTRACT) -> list[tuple]:
@@ -220,9 +234,9 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 
 
 def fact_from_raw(green: DataFrame, yellow: DataFrame, payment_types: DataFrame,
-                  zones: DataFrame) -> DataFrame:
+                  zones: DataFrame, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """The trip fact as one lazy plan over raw green and yellow trips and the seeds."""
-    trips = conform_trips(stage_green(green), stage_yellow(yellow), payment_types)
+    trips = conform_trips(stage_green(green, extra), stage_yellow(yellow, extra), payment_types)
     return trip_fact(trips, zone_dimension(zones))
 
 
