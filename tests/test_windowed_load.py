@@ -48,3 +48,13 @@ def test_refresh_with_no_rows_empties_the_window(spark, small_dir, scratch_dir):
     after = store.staging_table()
     assert after.count() == outside
     assert after.where(F.date_format("pickup_datetime", "yyyy-MM") == "2019-06").count() == 0
+
+
+def test_whole_run_matches_reference_and_rerun_appends(spark, mid_dir, scratch_dir):
+    first = wl.windowed_load_run(spark, mid_dir, folder=scratch_dir)
+    assert_matches(first, wl.WINDOWED_LOAD_RUN_SQL, mid_dir)
+    counts1 = {r.asset: r.rows for r in first.collect()}
+    counts2 = {r.asset: r.rows for r in wl.windowed_load_run(spark, mid_dir, folder=scratch_dir).collect()}
+    assert counts2["ingestion.trips"] == 2 * counts1["ingestion.trips"]
+    for asset in ("ingestion.payment_lookup", "staging.trips", "reports.trips_report"):
+        assert counts2[asset] == counts1[asset]

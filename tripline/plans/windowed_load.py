@@ -70,6 +70,29 @@ def landed_trips(yellow: DataFrame, green: DataFrame) -> DataFrame:
     return shape(yellow, "yellow", "tpep").unionByName(shape(green, "green", "lpep"))
 
 
+def landed_from_union(landed: DataFrame) -> DataFrame:
+    """The :func:`landed_trips` shape from one table holding both services by column name.
+
+    The table is what ingestion lands: a ``taxi_type`` column and, per service,
+    either ``tpep_`` or ``lpep_`` time columns (the other NULL or absent).
+    """
+    def first_present(*names: str):
+        present = [F.col(n) for n in names if n in landed.columns]
+        return F.coalesce(*present) if len(present) > 1 else present[0]
+    return landed.select(
+        "taxi_type", F.col("VendorID").alias("vendor_id"),
+        first_present("tpep_pickup_datetime", "lpep_pickup_datetime").alias("pickup_datetime"),
+        first_present("tpep_dropoff_datetime", "lpep_dropoff_datetime").alias("dropoff_datetime"),
+        F.col("PULocationID").alias("pickup_location_id"),
+        F.col("DOLocationID").alias("dropoff_location_id"),
+        F.col("payment_type").try_cast("int").alias("payment_type_id"),
+        F.col("passenger_count").try_cast("double").alias("passenger_count"),
+        F.col("trip_distance").try_cast("double").alias("trip_distance"),
+        F.col("fare_amount").try_cast("double").alias("fare_amount"),
+        F.col("total_amount").try_cast("double").alias("total_amount"),
+        "extracted_at")
+
+
 def stage_window(landed: DataFrame, payment_names: DataFrame, start: str, end: str) -> DataFrame:
     """Clean, deduplicate, key and label the landed trips picked up in ``[start, end)``."""
     window = ((F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
@@ -362,3 +385,54 @@ SELECT table_name, column_name, "check", CAST(failures AS BIGINT) AS failures,
   CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM checks
 """
+
+
+def windowed_load_run(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+                      end: str = DEFAULT_END, services: tuple[str, ...] = ("yellow", "green"),
+                      root: str | None = None, folder: str | None = None) -> DataFrame:
+    """One whole run: land the window's monthly files, refresh staging and report, check.
+
+    ``ingestion.trips`` is appended to (a second run doubles it); the payment
+    lookup is replaced; staging and the report replace only the window. A
+    backfill is the same call with a wider window.
+    """
+    from tripline.sources.ingest import ingest_monthly_range, table_file_store
+    session.prepare(spark)
+    store = WindowedStore(spark, folder or session.run_folder(spark, "windowed_load_run", root))
+    landed_path = f"{store.folder}/ingestion_trips"
+    stores = {s: table_file_store(read_table(spark, data_dir, f"{s}_trips")) for s in services}
+    ingest_monthly_range(spark, read_table(spark, data_dir, "source_files"), stores, start, end,
+                         landed_path)
+    seed_path = f"{store.folder}/payment_lookup"
+    read_table(spark, data_dir, "payment_names").write.mode("overwrite").parquet(seed_path)
+    seed = spark.read.parquet(seed_path)
+    q.with_status(seed_checks(seed)).write.mode("append").parquet(store.checks)
+    landed = landed_from_union(spark.read.parquet(landed_path))
+    store.refresh_staging(stage_window(landed, seed, start, end), start, end)
+    store.refresh_report(start, end)
+    rows = [("ingestion.trips", spark.read.parquet(landed_path).count()),
+            ("ingestion.payment_lookup", seed.count()),
+            ("staging.trips", store.staging_table().count()),
+            ("reports.trips_report", store.report_table().count())]
+    return spark.createDataFrame(rows, "asset string, rows bigint")
+
+
+def _listed_only(sql: str) -> str:
+    """Reference SQL restricted to trip rows whose source file is in the listing."""
+    for table in ("yellow_trips", "green_trips"):
+        sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE source_url IN "
+                          f"(SELECT url FROM source_files)) AS {table}\n")
+    return sql
+
+
+WINDOWED_LOAD_RUN_SQL = f"""
+SELECT 'ingestion.trips' AS asset, CAST(
+  (SELECT count(*) FROM yellow_trips WHERE source_url IN (SELECT url FROM source_files
+     WHERE service = 'yellow' AND year_month >= '2019-01' AND year_month < '2021-01'))
+  + (SELECT count(*) FROM green_trips WHERE source_url IN (SELECT url FROM source_files
+     WHERE service = 'green' AND year_month >= '2019-01' AND year_month < '2021-01')) AS BIGINT) AS rows
+UNION ALL SELECT 'ingestion.payment_lookup', CAST(count(*) AS BIGINT) FROM payment_names
+UNION ALL SELECT 'staging.trips', CAST(count(*) AS BIGINT) FROM ({_listed_only(WINDOWED_STAGING_SQL)})
+UNION ALL SELECT 'reports.trips_report', CAST(count(*) AS BIGINT)
+  FROM ({_listed_only(DAILY_PAYMENT_REPORT_SQL)})
+"""
