@@ -122,19 +122,23 @@ def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_c
 
 
 def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],
-                  partition_col: str, staging_path: str) -> None:
+                  partition_col: str, staging_path: str,
+                  partition_follows_key: bool = False) -> None:
     """Merge ``batch`` into the target: rows with a matching key are replaced, others inserted.
 
     Only partitions that receive batch rows or hold an old version of a batch
-    key are rewritten. Finding the latter is a semi join of the target's key and
-    partition columns (a pruned scan) with the batch keys.
+    key are rewritten. When ``partition_follows_key`` (the key fixes the
+    partition, as a trip key that embeds its pickup time fixes the month), the
+    batch alone names them. Otherwise a semi join of the target's key and
+    partition columns (a pruned scan) with the batch keys finds the old versions.
     """
     batch_keys = batch.select(*keys).distinct()
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
-    old_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
-    affected = sorted({r[0] for r in batch.select(partition_col).distinct()
-                      .union(old_parts.select(partition_col).distinct()).distinct().collect()},
-                      key=str)
+    parts = batch.select(partition_col).distinct()
+    if not partition_follows_key:
+        old_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
+        parts = parts.union(old_parts.select(partition_col).distinct()).distinct()
+    affected = sorted({r[0] for r in parts.collect()}, key=str)
     kept = (target.where(F.col(partition_col).isin(affected))
             .join(batch_keys, list(keys), "left_anti"))
     # New batch columns are appended to the table; earlier rows read them as NULL.

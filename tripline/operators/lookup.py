@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 # join falls back to a shuffle join chosen by the planner.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Outcome of each size check, by the lookup plan's semantic hash, so a seed
+# used several times in one session is counted once.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``lookup`` for broadcast if it provably has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the lookup is unexpectedly large; in that case no hint is given and Spark's
-    own size-based planning (and adaptive execution) picks the join.
+    own size-based planning (and adaptive execution) picks the join. Lookups
+    are read-only inputs, so the result of a check is reused for the same plan.
     """
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    key = (lookup.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = lookup.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(lookup) if _checked[key] else lookup
 
 
 def label_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",

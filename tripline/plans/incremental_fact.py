@@ -49,7 +49,9 @@ def load_fact(spark: SparkSession, target_path: str, fact: DataFrame, staging_pa
         write_replace(stamped, target_path, [PARTITION])
         return -1
     fresh = stamped.where(F.col("pickup_datetime") > F.lit(high_water))
-    upsert_by_key(spark, target_path, fresh, ["trip_id"], PARTITION, staging_path)
+    # trip_id hashes the pickup time, so a key's month never changes.
+    upsert_by_key(spark, target_path, fresh, ["trip_id"], PARTITION, staging_path,
+                  partition_follows_key=True)
     return 0
 
 
@@ -61,4 +63,5 @@ def merge_fact(spark: SparkSession, target_path: str, batch: DataFrame, staging_
     """
     enforce_contract(batch.select(*CONTRACT_COLUMNS))
     stamped = batch.withColumn(PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
-    upsert_by_key(spark, target_path, stamped, ["trip_id"], PARTITION, staging_path)
+    upsert_by_key(spark, target_path, stamped, ["trip_id"], PARTITION, staging_path,
+                  partition_follows_key=True)
