@@ -57,3 +57,13 @@ def test_landing_package_counts(spark, small_dir):
     out = {r.table_name: r for r in wh.landing_load_package(spark, small_dir).collect()}
     assert out["yellow_trips"].rows == spark.read.parquet(f"{small_dir}/yellow_trips.parquet").count()
     assert out["yellow_trips"].load_id == out["green_trips"].load_id
+
+
+def test_days_without_trips_give_no_vendors(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/by_day"
+    wh.day_partitioned_copy(spark, small_dir, path)
+    assert wh.vendors_in_days(wh.day_folders(spark, path, "1990-01-01", "1990-01-03"),
+                              "1990-01-01", "1990-01-03").count() == 0
+    some = wh.vendors_in_days(wh.day_folders(spark, path, "2020-03-01", "2020-03-15"),
+                              "2020-03-01", "2020-03-15").count()
+    assert some == wh.vendors_in_days(spark.read.parquet(path), "2020-03-01", "2020-03-15").count()

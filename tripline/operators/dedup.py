@@ -46,12 +46,19 @@ def keep_first(
     if tie_break is None:
         tie_break = [c for c in df.columns if c not in keys and c not in ordered]
     fields: list[Column] = []
+    carried: dict[str, str] = {}
     for i, (name, direction) in enumerate(list(order) + [(c, "asc") for c in tie_break]):
         value = col_of(name)
         if direction == "desc":
             value = _descending(value, types[name])
+        else:
+            carried.setdefault(name, f"v{i}")
         fields += [value.isNull().alias(f"n{i}"), value.alias(f"v{i}")]
-    payload = [c for c in df.columns if c not in keys]
+    # Ascending order fields already hold their column's value; only the other
+    # columns ride along as a payload, which keeps the compared struct small.
+    payload = [c for c in df.columns if c not in keys and c not in carried]
     best = F.min(F.struct(*fields, F.struct(*payload).alias("row"))).alias("best")
     chosen = df.groupBy(*keys).agg(best)
-    return chosen.select(*keys, "best.row.*").select(*df.columns)
+    values = {**{c: F.col(f"best.{v}") for c, v in carried.items()},
+              **{c: F.col(f"best.row.{c}") for c in payload}}
+    return chosen.select(*[F.col(c) if c in keys else values[c].alias(c) for c in df.columns])

@@ -85,19 +85,27 @@ def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,
         body.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={value}")
 
 
+def written_partitions(spark: SparkSession, path: str, partition_col: str, schema) -> set:
+    """Partition values that hold files under ``path``, from the file listing alone."""
+    marker = f"/{partition_col}="
+    values = set()
+    for f in spark.read.schema(schema).parquet(path).inputFiles():
+        if marker in f:
+            values.add(f.split(marker, 1)[1].split("/", 1)[0])
+    return values
+
+
 def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str,
                        content: DataFrame, affected: Sequence, staging_path: str) -> None:
     """Make ``content`` the whole new content of the ``affected`` partitions.
 
     ``content`` usually reads the target itself, so it is first written to a
-    fresh staging folder; only then are the target's partitions replaced. The
-    partition values are few (one per month or day of the window), so listing
-    which of them kept rows is a small collect.
+    fresh staging folder; only then are the target's partitions replaced. Which
+    affected partitions kept rows is read from the staged files' names.
     """
     content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.schema(content.schema).parquet(staging_path)
-    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [p for p in affected if p not in kept]
+    kept = written_partitions(spark, staging_path, partition_col, content.schema)
+    emptied = [p for p in affected if str(p) not in kept]
     swap_partitions(spark, staging_path, target_path, partition_col, emptied, content.schema)
 
 
@@ -112,11 +120,12 @@ def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_c
     """
     window = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
     fresh_in = fresh.where(window)
-    if path_exists(spark, target_path):
-        old = spark.read.parquet(target_path).where(F.col(partition_col).isin(list(partitions)))
-        content = old.where(~window | F.col(ts_col).isNull()).unionByName(fresh_in)
-    else:
-        content = fresh_in
+    if not path_exists(spark, target_path):
+        # Nothing to keep: the first load writes the window straight into place.
+        write_replace(fresh_in, target_path, [partition_col])
+        return
+    old = spark.read.parquet(target_path).where(F.col(partition_col).isin(list(partitions)))
+    content = old.where(~window | F.col(ts_col).isNull()).unionByName(fresh_in)
     rewrite_partitions(spark, target_path, partition_col, content.select(*fresh.columns),
                        partitions, staging_path)
 

@@ -38,20 +38,35 @@ def vendors_in_days(copy: DataFrame, first_day: str, last_day: str) -> DataFrame
     """Distinct vendors with drop-offs in ``[first_day, last_day]``, whole days.
 
     The predicate names the partition column itself, so only the requested
-    days' folders are listed and read (``PartitionFilters`` in the plan).
+    days' files are read (``PartitionFilters`` in the plan).
     """
     days = F.col("dropoff_day").between(F.lit(first_day).cast("date"),
                                         F.lit(last_day).cast("date"))
     return copy.where(days).select("VendorID").distinct()
 
 
+def day_folders(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
+    """The copy restricted to the requested days' folders: only those are listed and read."""
+    d0, d1 = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+    days = [(d0 + dt.timedelta(days=i)).isoformat() for i in range((d1 - d0).days + 1)]
+    if not days:
+        return spark.read.parquet(path).limit(0)
+    glob = f"{path}/dropoff_day={{{','.join(days)}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(glob)
+    except Exception as error:  # no folder matches: none of the days has trips
+        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+            raise
+        return spark.read.parquet(path).limit(0)
+
+
 def vendors_in_day_range(spark: SparkSession, data_dir: str, first_day: str = "2020-03-01",
                          last_day: str = "2020-03-15", root: str | None = None) -> DataFrame:
     """Build the day-partitioned copy, then read only the requested days from it."""
     session.prepare(spark)
     path = f"{session.run_folder(spark, 'yellow_by_day', root)}/yellow_trips"
     day_partitioned_copy(spark, data_dir, path)
-    return vendors_in_days(spark.read.parquet(path), first_day, last_day)
+    return vendors_in_days(day_folders(spark, path, first_day, last_day), first_day, last_day)
 
 
 def repartitioned_files(spark: SparkSession, data_dir: str, files: int = 4,
