@@ -84,3 +84,27 @@ def null_columns(df: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame
     present = {c.lower() for c in df.columns}
     missing = {n: F.lit(None).cast(t) for n, t in columns if n.lower() not in present}
     return df.withColumns(missing) if missing else df
+
+
+def dev_sample(df: DataFrame, ts: str, window: tuple[str, str] | None) -> DataFrame:
+    """Restrict a model's input to ``[start, end)`` on ``ts`` when a development window is set."""
+    if window is None:
+        return df
+    start, end = window
+    return df.where(in_window(ts, F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+
+
+def epoch_millis(c: Column | str) -> Column:
+    """Epoch milliseconds of a timestamp (wall-clock values are read as UTC)."""
+    return F.unix_millis(col_of(c).cast("timestamp"))
+
+
+def from_epoch_millis(c: Column | str) -> Column:
+    """UTC instant from epoch milliseconds."""
+    return F.timestamp_millis(col_of(c))
+
+
+def sort_by_position(df: DataFrame, *positions: int, descending: bool = False) -> DataFrame:
+    """Sort by 1-based column positions, as ``ORDER BY 2`` does."""
+    cols = [F.col(f"`{df.columns[p - 1]}`") for p in positions]
+    return df.orderBy(*[c.desc() if descending else c.asc() for c in cols])

@@ -45,6 +45,17 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
+               mode: str = "overwrite", properties: dict | None = None) -> None:
+    """Replace (or append to) a database table in batches of ``batch_size`` rows.
+
+    Each task opens its own connection and inserts its partition in batches, so
+    the load runs in parallel; repartition first to bound the connections.
+    """
+    (df.write.mode(mode).option("batchsize", str(batch_size))
+     .jdbc(url, table, properties=properties or {}))
+
+
 def create_if_absent(spark: SparkSession, path: str, schema) -> None:
     """Create an empty table with ``schema`` unless one is already there."""
     if not path_exists(spark, path):
