@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, mid_dir, job, sql):
+def test_matches_expected_sql(spark, mid_dir, job, sql):
     assert_matches(job(spark, mid_dir), sql, mid_dir)
 
 

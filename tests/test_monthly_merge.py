@@ -2,11 +2,11 @@ from tests.compare import assert_matches
 from tripline.plans import monthly_merge as mm
 
 
-def test_month_load_matches_reference(spark, mid_dir):
+def test_month_load_matches_expected_sql(spark, mid_dir):
     assert_matches(mm.monthly_merge_load(spark, mid_dir), mm.MONTHLY_MERGE_LOAD_SQL, mid_dir)
 
 
-def test_backfill_matches_reference(spark, small_dir):
+def test_backfill_matches_expected_sql(spark, small_dir):
     assert_matches(mm.monthly_merge_backfill(spark, small_dir), mm.MONTHLY_MERGE_BACKFILL_SQL,
                    small_dir)
 

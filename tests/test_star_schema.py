@@ -4,17 +4,17 @@ from tests.compare import assert_matches
 from tripline.plans import star_schema as ss
 
 
-def test_staging_views_match_reference(spark, mid_dir):
+def test_staging_views_match_expected_sql(spark, mid_dir):
     assert_matches(ss.yellow_staging_view(spark, mid_dir), ss.STAGED_YELLOW_SQL, mid_dir)
     assert_matches(ss.green_staging_view(spark, mid_dir), ss.STAGED_GREEN_SQL, mid_dir)
     assert_matches(ss.fhv_staging_view(spark, mid_dir), ss.STAGED_FHV_SQL, mid_dir)
 
 
-def test_conformed_trips_match_reference(spark, mid_dir):
+def test_conformed_trips_match_expected_sql(spark, mid_dir):
     assert_matches(ss.conformed_trips_table(spark, mid_dir), ss.CONFORMED_TRIPS_SQL, mid_dir)
 
 
-def test_fact_and_mart_match_reference(spark, mid_dir):
+def test_fact_and_mart_match_expected_sql(spark, mid_dir):
     assert_matches(ss.trip_fact_table(spark, mid_dir), ss.TRIP_FACT_SQL, mid_dir)
     assert_matches(ss.monthly_zone_revenue_table(spark, mid_dir), ss.MONTHLY_ZONE_REVENUE_SQL,
                    mid_dir)
@@ -22,7 +22,7 @@ def test_fact_and_mart_match_reference(spark, mid_dir):
     assert_matches(ss.zone_dimension_table(spark, mid_dir), ss.ZONE_DIMENSION_SQL, mid_dir)
 
 
-def test_mart_reports_match_reference(spark, mid_dir):
+def test_mart_reports_match_expected_sql(spark, mid_dir):
     assert_matches(ss.revenue_row_count(spark, mid_dir), ss.REVENUE_ROW_COUNT_SQL, mid_dir)
     assert_matches(ss.zone_revenue_ranking(spark, mid_dir), ss.ZONE_REVENUE_RANKING_SQL, mid_dir)
     assert_matches(ss.month_trip_total(spark, mid_dir), ss.MONTH_TRIP_TOTAL_SQL, mid_dir)

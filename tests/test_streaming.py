@@ -18,11 +18,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, mid_dir, job, sql):
+def test_matches_expected_sql(spark, mid_dir, job, sql):
     assert_matches(job(spark, mid_dir), sql, mid_dir)
 
 
-def test_publish_matches_reference_as_json(spark, mid_dir):
+def test_publish_matches_expected_sql_as_json(spark, mid_dir):
     got = [json.loads(r.value) for r in jobs.publish_green_month(spark, mid_dir).collect()]
     _, expected = duck_rows(jobs.PUBLISH_GREEN_MONTH_SQL, mid_dir)
     expected = [json.loads(r[0]) for r in expected]

@@ -4,20 +4,20 @@ from tests.compare import assert_matches, assert_rows_equal
 from tripline.plans import windowed_load as wl
 
 
-def test_staging_matches_reference(spark, mid_dir):
+def test_staging_matches_expected_sql(spark, mid_dir):
     assert_matches(wl.windowed_staging(spark, mid_dir), wl.WINDOWED_STAGING_SQL, mid_dir)
 
 
-def test_report_matches_reference(spark, mid_dir):
+def test_report_matches_expected_sql(spark, mid_dir):
     assert_matches(wl.daily_payment_report(spark, mid_dir), wl.DAILY_PAYMENT_REPORT_SQL, mid_dir)
 
 
-def test_checks_match_reference(spark, mid_dir):
+def test_checks_match_expected_sql(spark, mid_dir):
     assert_matches(wl.windowed_load_checks(spark, mid_dir), wl.WINDOWED_LOAD_CHECKS_SQL, mid_dir)
     assert_matches(wl.custom_duplicate_check(spark, mid_dir), wl.CUSTOM_DUPLICATES_SQL, mid_dir)
 
 
-def test_delete_insert_matches_reference(spark, mid_dir):
+def test_delete_insert_matches_expected_sql(spark, mid_dir):
     assert_matches(wl.delete_insert_zones(spark, mid_dir), wl.DELETE_INSERT_ZONES_SQL, mid_dir)
 
 
@@ -50,7 +50,7 @@ def test_refresh_with_no_rows_empties_the_window(spark, small_dir, scratch_dir):
     assert after.where(F.date_format("pickup_datetime", "yyyy-MM") == "2019-06").count() == 0
 
 
-def test_whole_run_matches_reference_and_rerun_appends(spark, mid_dir, scratch_dir):
+def test_whole_run_matches_expected_sql_and_rerun_appends(spark, mid_dir, scratch_dir):
     first = wl.windowed_load_run(spark, mid_dir, folder=scratch_dir)
     assert_matches(first, wl.WINDOWED_LOAD_RUN_SQL, mid_dir)
     counts1 = {r.asset: r.rows for r in first.collect()}

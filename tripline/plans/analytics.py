@@ -193,7 +193,7 @@ def fhv_staged_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.count("pulocationid").alias("with_zone")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 SHORT_TRIP_COUNT_SQL = """
 SELECT count(*) AS short_trips FROM green_trips

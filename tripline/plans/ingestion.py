@@ -58,7 +58,7 @@ def paged_json_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     return spark.read.parquet(target)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 MONTHLY_RANGE_INGEST_SQL = """
 WITH months AS (SELECT strftime(m, '%Y-%m') AS year_month

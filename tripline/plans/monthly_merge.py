@@ -114,7 +114,7 @@ def monthly_merge_backfill(spark: SparkSession, data_dir: str,
         rows, "service string, year_month string, inserted bigint, rerun_inserted bigint")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _plain(col: str) -> str:

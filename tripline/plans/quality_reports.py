@@ -161,7 +161,7 @@ def star_schema_tests(spark: SparkSession, data_dir: str, root: str | None = Non
     return star_schema_test_results(models)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _nn(table: str, cols: list[str]) -> str:

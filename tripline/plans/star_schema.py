@@ -348,7 +348,7 @@ def month_trip_total(spark: SparkSession, data_dir: str, month: str = "2019-10-0
     return mart.agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 STAGED_YELLOW_SQL = """
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, TRY_CAST(RatecodeID AS INTEGER) AS rate_code_id,

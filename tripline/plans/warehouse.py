@@ -204,7 +204,7 @@ def month_series(spark: SparkSession, data_dir: str, start: str = "2019-11-15",
     return inclusive.unionByName(before_end)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 PARTITIONED_CLUSTERED_COPY_SQL = """
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, total_amount,

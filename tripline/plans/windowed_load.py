@@ -287,7 +287,7 @@ def delete_insert_zones(spark: SparkSession, data_dir: str, root: str | None = N
                                         "total_amount")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 WINDOWED_STAGING_SQL = """
 WITH raw AS (
@@ -418,7 +418,7 @@ def windowed_load_run(spark: SparkSession, data_dir: str, start: str = DEFAULT_S
 
 
 def _listed_only(sql: str) -> str:
-    """Reference SQL restricted to trip rows whose source file is in the listing."""
+    """Expected-result SQL restricted to trip rows whose source file is in the listing."""
     for table in ("yellow_trips", "green_trips"):
         sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE source_url IN "
                           f"(SELECT url FROM source_files)) AS {table}\n")
