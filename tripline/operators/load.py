@@ -62,20 +62,23 @@ def create_if_absent(spark: SparkSession, path: str, schema) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def insert_new_keys(spark: SparkSession, batch: DataFrame, target_path: str, key: str) -> int:
+def insert_new_keys(spark: SparkSession, batch: DataFrame, target_path: str, key: str,
+                    count: bool = True) -> int | None:
     """Insert-only merge: append batch rows whose ``key`` the target lacks.
 
     Rows repeated inside the batch are all inserted; a rerun inserts nothing.
     The anti join shuffles only the target's key column against the batch.
     Appending never deletes the files the plan reads, and the file listing is
-    fixed when the plan starts, so the new rows cannot see themselves. Returns
-    the number of rows inserted (row counts of Parquet come from file footers).
+    fixed when the plan starts, so the new rows cannot see themselves. With
+    ``count`` the rows inserted are returned (Parquet row counts come from file
+    footers); callers that can count more cheaply afterwards pass ``False``.
     """
-    existing = spark.read.parquet(target_path).select(F.col(key).alias("_seen"))
+    existing = spark.read.schema(batch.schema).parquet(target_path).select(
+        F.col(key).alias("_seen"))
     fresh = batch.join(existing, batch[key] == existing["_seen"], "left_anti")
-    before = spark.read.parquet(target_path).count()
+    before = spark.read.parquet(target_path).count() if count else 0
     fresh.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path).count() - before
+    return spark.read.parquet(target_path).count() - before if count else None
 
 
 def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,

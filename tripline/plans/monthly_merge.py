@@ -65,17 +65,23 @@ class MonthlyMergeTarget:
         self.raw = raw
         self.schema = stamp(raw.limit(0), service).schema
 
-    def load(self, month: str) -> int:
-        """Load one month; returns the rows inserted into the service table."""
+    def load(self, month: str, count: bool = True) -> int | None:
+        """Load one month; returns the rows inserted into the service table when ``count``."""
         with _table_locks[self.table]:
             create_if_absent(self.spark, self.table, self.schema)
             stamped = stamp(month_batch(self.raw, self.service, month), self.service)
             stamped.write.mode("overwrite").parquet(self.staging)
             batch = self.spark.read.schema(self.schema).parquet(self.staging)
-            return insert_new_keys(self.spark, batch, self.table, "unique_row_id")
+            return insert_new_keys(self.spark, batch, self.table, "unique_row_id", count)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.table)
+        return self.spark.read.schema(self.schema).parquet(self.table)
+
+    def rows_per_month(self) -> dict[str, int]:
+        """Stored rows per source file month, in one aggregation over the table."""
+        month = F.regexp_extract("filename", r"_tripdata_([0-9]{4}-[0-9]{2})\.parquet$", 1)
+        counts = self.rows().groupBy(month.alias("m")).count().collect()
+        return {r.m: r["count"] for r in counts}
 
 
 def monthly_merge_load(spark: SparkSession, data_dir: str, service: str = "yellow",
@@ -107,9 +113,24 @@ def monthly_merge_backfill(spark: SparkSession, data_dir: str,
     months = {s: sorted(r.year_month for r in listed if r.service == s) for s in services}
     targets = {s: MonthlyMergeTarget(spark, folder, s, read_table(spark, data_dir, f"{s}_trips"))
                for s in services}
-    first_pass = {(s, m): targets[s].load(m) for s in services for m in months[s]}
-    second_pass = {(s, m): targets[s].load(m) for s in services for m in months[s]}
-    rows = [(s, m, first_pass[(s, m)], second_pass[(s, m)]) for s in services for m in months[s]]
+    # Every row a load inserts carries that load's file name, so per-load
+    # insert counts are the per-file growth of the table across a pass: one
+    # grouped count per pass instead of two counts per load.
+    before = {s: {} for s in services}
+    for s in services:
+        for m in months[s]:
+            targets[s].load(m, count=False)
+    after_first = {s: targets[s].rows_per_month() for s in services}
+    for s in services:
+        for m in months[s]:
+            targets[s].load(m, count=False)
+    after_second = {s: targets[s].rows_per_month() for s in services}
+
+    def grown(s: str, m: str, old: dict, new: dict) -> int:
+        return new[s].get(m, 0) - old[s].get(m, 0)
+
+    rows = [(s, m, grown(s, m, before, after_first), grown(s, m, after_first, after_second))
+            for s in services for m in months[s]]
     return spark.createDataFrame(
         rows, "service string, year_month string, inserted bigint, rerun_inserted bigint")
 
