@@ -18,6 +18,8 @@ CASES = [
     (an.harmonize_landed_trips, an.HARMONIZED_TRIPS_SQL),
     (an.safe_cast_trips, an.SAFE_CAST_TRIPS_SQL),
     (an.fhv_staged_monthly, an.FHV_STAGED_MONTHLY_SQL),
+    (an.zone_pair_flows, an.ZONE_PAIR_FLOWS_SQL),
+    (an.fhv_base_quality, an.FHV_BASE_QUALITY_SQL),
 ]
 
 

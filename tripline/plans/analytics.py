@@ -193,6 +193,36 @@ def fhv_staged_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.count("pulocationid").alias("with_zone")))
 
 
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per (pickup zone, drop-off zone, month) of the trip fact.
+
+    Corridors between zone names (NULL names become 'Unknown Zone'); the
+    aggregation is partial per partition first, so a hot airport pair costs no
+    more than any other.
+    """
+    from tripline.plans.star_schema import build_fact
+    fact = build_fact(spark, data_dir)
+    unknown = F.lit("Unknown Zone")
+    return (fact.groupBy(F.coalesce("pickup_zone", unknown).alias("pickup_zone"),
+                         F.coalesce("dropoff_zone", unknown).alias("dropoff_zone"),
+                         F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("total_amount").cast("decimal(38,3)").alias("revenue"),
+                 F.avg("trip_duration_minutes").alias("avg_duration_minutes")))
+
+
+def fhv_base_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized dispatching base and month: trips, trips without a pickup zone,
+    and trips whose affiliated base holds characters outside printable ASCII."""
+    fhv = _trips(spark, data_dir, "fhv_trips")
+    junk = F.col("Affiliated_base_number").rlike(r"[^\x20-\x7E]")
+    return (fhv.groupBy(base_code(F.col("dispatching_base_num")).alias("base_code"),
+                        F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("PUlocationID").isNull()).alias("no_pickup_zone"),
+                 F.count_if(junk).alias("non_ascii_affiliated")))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 SHORT_TRIP_COUNT_SQL = """
@@ -292,3 +322,27 @@ SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE)
   count(*) AS trips, count(PUlocationID) AS with_zone
 FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1, 2
 """
+
+FHV_BASE_QUALITY_SQL = r"""
+SELECT upper(trim(dispatching_base_num)) AS base_code,
+  CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS trips,
+  count_if(PUlocationID IS NULL) AS no_pickup_zone,
+  count_if(coalesce(regexp_matches(Affiliated_base_number, '[^\x20-\x7E]'), false))
+    AS non_ascii_affiliated
+FROM fhv_trips GROUP BY 1, 2
+"""
+
+
+def _zone_pair_flows_sql() -> str:
+    from tripline.plans.star_schema import TRIP_FACT_SQL
+    return f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+  coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+  CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(38,3)) AS revenue,
+  avg(trip_duration_minutes) AS avg_duration_minutes
+FROM ({TRIP_FACT_SQL}) GROUP BY 1, 2, 3
+"""
+
+
+ZONE_PAIR_FLOWS_SQL = _zone_pair_flows_sql()
