@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import TABLES
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -53,5 +51,3 @@ def spark():
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tripline-case-")
 
-
-__all__ = ["TABLES"]

@@ -32,7 +32,6 @@ def test_star_schema_rerun_keeps_counts(spark, small_dir, scratch_dir):
 
 
 def test_seeded_faults_fail_checks(spark):
-    from pyspark.sql import functions as F
     from tripline.operators import quality as q
     # Made-up rows for the test: one NULL, one negative, one repeated key.
     df = spark.createDataFrame([(1, 5.0), (1, -2.0), (None, 3.0)], "k int, amount double")

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.compare import assert_matches, assert_rows_equal, duck_rows
+from tests.compare import assert_matches, duck_rows
 from tripline.streaming import jobs
 
 CASES = [
@@ -50,3 +50,10 @@ def test_sessions_split_only_beyond_gap(spark, scratch_dir):
     sink(late, 1)
     got = [(r.num_trips) for r in sink.read(spark).collect()]
     assert got == [4]
+
+
+def test_decode_and_quarantine_split_every_message(spark, mid_dir):
+    from tripline.functions.messages import decode, undecodable
+    log = spark.read.parquet(f"{mid_dir}/ride_messages.parquet")
+    assert decode(log).count() + undecodable(log).count() == log.count()
+    assert undecodable(log).count() > 0
