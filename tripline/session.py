@@ -25,18 +25,19 @@ def storage_root(spark: SparkSession, root: str | None = None) -> str:
 
     An explicit ``root`` wins; otherwise the cluster's shared
     ``spark.checkpoint.dir`` is used, so executors and the driver see the same
-    files. There is no machine-local fallback: a job that writes tables fails
-    early when neither is given.
+    files; failing that, the session's warehouse folder, where Spark keeps its
+    own managed tables.
     """
     if root:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir", None)
     if not configured:
         raise RuntimeError(
-            "no storage folder: pass root= or set spark.checkpoint.dir to a shared folder"
-        )
+            "no storage folder: pass root= or set spark.checkpoint.dir to a shared folder")
     return configured.rstrip("/") + "/tripline"
 
 
