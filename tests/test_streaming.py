@@ -57,3 +57,11 @@ def test_decode_and_quarantine_split_every_message(spark, mid_dir):
     log = spark.read.parquet(f"{mid_dir}/ride_messages.parquet")
     assert decode(log).count() + undecodable(log).count() == log.count()
     assert undecodable(log).count() > 0
+
+
+def test_threshold_count_stops_when_idle(spark, mid_dir):
+    import time
+    began = time.monotonic()
+    live = jobs.threshold_count(spark, mid_dir, idle_seconds=3.0)
+    assert time.monotonic() - began < 120
+    assert_matches(live, jobs.THRESHOLD_COUNT_SQL, mid_dir)
