@@ -24,13 +24,13 @@ def test_delete_insert_matches_expected_sql(spark, mid_dir):
 def test_adjacent_windows_equal_one_build_and_rerun_is_noop(spark, small_dir, scratch_dir):
     store = wl.WindowedStore(spark, scratch_dir + "/a")
     for start, end in [("2019-01-01", "2019-07-01"), ("2019-07-01", "2020-01-01")]:
-        store.refresh_staging(wl._staged(spark, small_dir, start, end), start, end)
+        store.refresh_staging(wl.staged_window(spark, small_dir, start, end), start, end)
     split = [tuple(r) for r in store.staging_table().collect()]
-    store.refresh_staging(wl._staged(spark, small_dir, "2019-07-01", "2020-01-01"),
+    store.refresh_staging(wl.staged_window(spark, small_dir, "2019-07-01", "2020-01-01"),
                           "2019-07-01", "2020-01-01")
     rerun = [tuple(r) for r in store.staging_table().collect()]
     whole = wl.WindowedStore(spark, scratch_dir + "/b")
-    whole.refresh_staging(wl._staged(spark, small_dir, "2019-01-01", "2020-01-01"),
+    whole.refresh_staging(wl.staged_window(spark, small_dir, "2019-01-01", "2020-01-01"),
                           "2019-01-01", "2020-01-01")
     assert_rows_equal(split, [tuple(r) for r in whole.staging_table().collect()])
     assert_rows_equal(rerun, split)
@@ -38,12 +38,12 @@ def test_adjacent_windows_equal_one_build_and_rerun_is_noop(spark, small_dir, sc
 
 def test_refresh_with_no_rows_empties_the_window(spark, small_dir, scratch_dir):
     store = wl.WindowedStore(spark, scratch_dir)
-    store.refresh_staging(wl._staged(spark, small_dir, "2019-01-01", "2021-01-01"),
+    store.refresh_staging(wl.staged_window(spark, small_dir, "2019-01-01", "2021-01-01"),
                           "2019-01-01", "2021-01-01")
     before = store.staging_table()
     outside = before.where(~((F.col("pickup_datetime") >= "2019-06-01")
                              & (F.col("pickup_datetime") < "2019-07-01"))).count()
-    empty = wl._staged(spark, small_dir, "2019-06-01", "2019-07-01").limit(0)
+    empty = wl.staged_window(spark, small_dir, "2019-06-01", "2019-07-01").limit(0)
     store.refresh_staging(empty, "2019-06-01", "2019-07-01")
     after = store.staging_table()
     assert after.count() == outside

@@ -103,7 +103,7 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated trip keys of the fact and of the staging table, and repeated zone IDs."""
     session.prepare(spark)
     fact = ss.build_fact(spark, data_dir)
-    staged = wl._staged(spark, data_dir, wl.DEFAULT_START, wl.DEFAULT_END)
+    staged = wl.staged_window(spark, data_dir, wl.DEFAULT_START, wl.DEFAULT_END)
     frames = [q.repeated_values(fact, "fct_trips", ["trip_id"]),
               q.repeated_values(staged, "staging_trips", ["trip_id"]),
               q.repeated_values(read_table(spark, data_dir, "taxi_zones"), "taxi_zones",
@@ -115,7 +115,7 @@ def grain_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grain values held by more than one row in the revenue mart and the daily report."""
     session.prepare(spark)
     mart = ss.build_mart(spark, data_dir)
-    staged = wl._staged(spark, data_dir, wl.DEFAULT_START, wl.DEFAULT_END)
+    staged = wl.staged_window(spark, data_dir, wl.DEFAULT_START, wl.DEFAULT_END)
     report = wl.daily_report(staged, wl.DEFAULT_START, wl.DEFAULT_END)
     frames = [q.repeated_values(mart, "monthly_zone_revenue",
                                 ["pickup_zone", "revenue_month", "service_type"]),

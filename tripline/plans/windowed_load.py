@@ -217,7 +217,8 @@ def _store(spark: SparkSession, root: str | None) -> WindowedStore:
     return WindowedStore(spark, session.run_folder(spark, "windowed_load", root))
 
 
-def _staged(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+def staged_window(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Lazy plan of the cleaned, deduplicated, labelled trips of ``[start, end)``."""
     landed = landed_trips(read_table(spark, data_dir, "yellow_trips"),
                           read_table(spark, data_dir, "green_trips"))
     return stage_window(landed, read_table(spark, data_dir, "payment_names"), start, end)
@@ -228,7 +229,7 @@ def windowed_staging(spark: SparkSession, data_dir: str, start: str = DEFAULT_ST
     """Stage the window into an empty staging table and return the stored rows."""
     session.prepare(spark)
     store = _store(spark, root)
-    store.refresh_staging(_staged(spark, data_dir, start, end), start, end)
+    store.refresh_staging(staged_window(spark, data_dir, start, end), start, end)
     return store.staging_table()
 
 
@@ -237,7 +238,7 @@ def daily_payment_report(spark: SparkSession, data_dir: str, start: str = DEFAUL
     """Stage the window, then build and store the daily report for its days."""
     session.prepare(spark)
     store = _store(spark, root)
-    store.refresh_staging(_staged(spark, data_dir, start, end), start, end)
+    store.refresh_staging(staged_window(spark, data_dir, start, end), start, end)
     store.refresh_report(start, end)
     return store.report_table()
 
@@ -251,7 +252,7 @@ def windowed_load_checks(spark: SparkSession, data_dir: str, start: str = DEFAUL
     read_table(spark, data_dir, "payment_names").write.mode("overwrite").parquet(seed_path)
     seed = q.with_status(seed_checks(spark.read.parquet(seed_path)))
     seed.write.mode("append").parquet(store.checks)
-    store.refresh_staging(_staged(spark, data_dir, start, end), start, end)
+    store.refresh_staging(staged_window(spark, data_dir, start, end), start, end)
     store.refresh_report(start, end)
     return spark.read.parquet(store.checks).select(
         "table_name", "column_name", "check", "failures", "status")
@@ -261,7 +262,7 @@ def custom_duplicate_check(spark: SparkSession, data_dir: str, start: str = DEFA
                            end: str = DEFAULT_END) -> DataFrame:
     """Groups of staged rows that repeat the deduplication key; expected 0."""
     session.prepare(spark)
-    staged = _staged(spark, data_dir, start, end)
+    staged = staged_window(spark, data_dir, start, end)
     repeats = (staged.groupBy(*DEDUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("actual")))
     return q.scalar_check(repeats, 0)
@@ -277,9 +278,9 @@ def delete_insert_zones(spark: SparkSession, data_dir: str, root: str | None = N
     from tripline.operators.load import delete_insert_by_key
     session.prepare(spark)
     store = _store(spark, root)
-    store.refresh_staging(_staged(spark, data_dir, DEFAULT_START, DEFAULT_END),
+    store.refresh_staging(staged_window(spark, data_dir, DEFAULT_START, DEFAULT_END),
                           DEFAULT_START, DEFAULT_END)
-    batch = _staged(spark, data_dir, "2020-12-01", "2021-01-01").withColumn(
+    batch = staged_window(spark, data_dir, "2020-12-01", "2021-01-01").withColumn(
         "pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
     delete_insert_by_key(spark, store.staging, batch, ["pickup_location_id"], "pickup_month",
                          store.scratch("delete_insert"))
