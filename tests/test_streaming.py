@@ -14,6 +14,7 @@ CASES = [
     (jobs.session_counts, jobs.SESSION_COUNT_SQL),
     (jobs.threshold_count, jobs.THRESHOLD_COUNT_SQL),
     (jobs.preview, jobs.PREVIEW_SQL),
+    (jobs.hot_zone_windows, jobs.HOT_ZONE_WINDOWS_SQL),
 ]
 
 
