@@ -63,3 +63,40 @@ def test_inferred_and_string_csv(spark, scratch_dir):
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
     assert all(f.dataType.simpleString() == "string"
                for f in read_csv_strings(spark, f"{scratch_dir}/csv").schema.fields)
+
+
+def _write_text(path, text):
+    import os
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_failed_conversion_leaves_no_output(spark, scratch_dir):
+    import os
+    from tripline.sources.files import csv_months_to_parquet
+    schema = "base string, pickup_datetime timestamp_ntz, zone int"
+    # Made-up monthly files for the test: the second holds a non-numeric zone.
+    _write_text(f"{scratch_dir}/csv/fhv_tripdata_2019-01.csv",
+                "base,pickup_datetime,zone\nB00001,2019-01-02 10:00:00,5\n")
+    _write_text(f"{scratch_dir}/csv/fhv_tripdata_2019-02.csv",
+                "base,pickup_datetime,zone\nB00002,2019-02-02 10:00:00,x\n")
+    out = f"{scratch_dir}/parquet"
+    with pytest.raises(Exception):
+        csv_months_to_parquet(spark, f"{scratch_dir}/csv", out, schema, glob="*.csv")
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")] \
+        if os.path.exists(out) else []
+    assert written == []
+    os.remove(f"{scratch_dir}/csv/fhv_tripdata_2019-02.csv")
+    csv_months_to_parquet(spark, f"{scratch_dir}/csv", out, schema, glob="*.csv")
+    back = spark.read.parquet(out).collect()
+    assert len(back) == 1 and back[0].year_month == "2019-01"
+
+
+def test_typed_load_fails_on_a_malformed_row(spark, scratch_dir):
+    from tripline.sources.files import load_typed_csv
+    # Made-up CSV for the test: one good row, one row whose ID is not a number.
+    _write_text(f"{scratch_dir}/csv/month.csv", "VendorID,fare\n1,2.5\nx,3.0\n")
+    with pytest.raises(Exception):
+        load_typed_csv(spark, f"{scratch_dir}/csv", f"{scratch_dir}/table",
+                       "VendorID int, fare double").collect()
