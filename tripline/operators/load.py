@@ -29,11 +29,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+# Upper bound of rows per written file, so a busy partition becomes several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def laid_out(df: DataFrame, partition_by: Sequence[str], spread: str | None) -> DataFrame:
+    """Range-partition rows on (partition columns, ``spread``) before a partitioned write.
+
+    Each task then holds a contiguous slice and writes one file into few
+    partitions, instead of every task writing a small file into every partition;
+    a partition holding a third of all rows is split across tasks by ``spread``.
+    """
+    if not partition_by or spread is None:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *partition_by, spread)
+
+
+def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  spread: str | None = None) -> None:
     """Rebuild the table at ``path`` in full."""
-    writer = df.write.mode("overwrite")
+    writer = laid_out(df, partition_by, spread).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     writer.parquet(path)
 
 
@@ -116,21 +134,23 @@ def written_partitions(spark: SparkSession, path: str, partition_col: str, schem
 
 
 def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str,
-                       content: DataFrame, affected: Sequence, staging_path: str) -> None:
+                       content: DataFrame, affected: Sequence, staging_path: str,
+                       spread: str | None = None) -> None:
     """Make ``content`` the whole new content of the ``affected`` partitions.
 
     ``content`` usually reads the target itself, so it is first written to a
     fresh staging folder; only then are the target's partitions replaced. Which
     affected partitions kept rows is read from the staged files' names.
     """
-    content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    write_replace(content, staging_path, [partition_col], spread)
     kept = written_partitions(spark, staging_path, partition_col, content.schema)
     emptied = [p for p in affected if str(p) not in kept]
     swap_partitions(spark, staging_path, target_path, partition_col, emptied, content.schema)
 
 
 def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_col: str,
-                   start, end, partition_col: str, partitions: Sequence, staging_path: str) -> None:
+                   start, end, partition_col: str, partitions: Sequence, staging_path: str,
+                   spread: str | None = None) -> None:
     """Delete the target's rows with ``start <= ts_col < end`` and insert ``fresh``.
 
     ``partitions`` are the partition values the window overlaps; only those are
@@ -142,17 +162,17 @@ def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_c
     fresh_in = fresh.where(window)
     if not path_exists(spark, target_path):
         # Nothing to keep: the first load writes the window straight into place.
-        write_replace(fresh_in, target_path, [partition_col])
+        write_replace(fresh_in, target_path, [partition_col], spread)
         return
     old = spark.read.parquet(target_path).where(F.col(partition_col).isin(list(partitions)))
     content = old.where(~window | F.col(ts_col).isNull()).unionByName(fresh_in)
     rewrite_partitions(spark, target_path, partition_col, content.select(*fresh.columns),
-                       partitions, staging_path)
+                       partitions, staging_path, spread)
 
 
 def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],
                   partition_col: str, staging_path: str,
-                  partition_follows_key: bool = False) -> None:
+                  partition_follows_key: bool = False, spread: str | None = None) -> None:
     """Merge ``batch`` into the target: rows with a matching key are replaced, others inserted.
 
     Only partitions that receive batch rows or hold an old version of a batch
@@ -173,13 +193,14 @@ def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys:
     # New batch columns are appended to the table; earlier rows read them as NULL.
     added = [c for c in batch.columns if c not in target.columns]
     content = kept.unionByName(batch, allowMissingColumns=True).select(*target.columns, *added)
-    rewrite_partitions(spark, target_path, partition_col, content, affected, staging_path)
+    rewrite_partitions(spark, target_path, partition_col, content, affected, staging_path, spread)
 
 
 def delete_insert_by_key(spark: SparkSession, target_path: str, batch: DataFrame,
                          keys: Sequence[str], partition_col: str, staging_path: str) -> None:
     """Replace every target row whose key occurs in the batch with the batch rows."""
-    upsert_by_key(spark, target_path, batch, keys, partition_col, staging_path)
+    upsert_by_key(spark, target_path, batch, keys, partition_col, staging_path,
+                  spread=keys[0])
 
 
 def replace_keys(spark: SparkSession, target: DataFrame, batch: DataFrame,

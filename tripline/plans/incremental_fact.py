@@ -42,16 +42,16 @@ def load_fact(spark: SparkSession, target_path: str, fact: DataFrame, staging_pa
         raise ValueError(f"new columns {extra} need allow_new_columns=True")
     stamped = fact.withColumn(PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
     if not path_exists(spark, target_path):
-        write_replace(stamped, target_path, [PARTITION])
+        write_replace(stamped, target_path, [PARTITION], spread="trip_id")
         return -1
     high_water = spark.read.parquet(target_path).agg(F.max("pickup_datetime")).first()[0]
     if high_water is None:
-        write_replace(stamped, target_path, [PARTITION])
+        write_replace(stamped, target_path, [PARTITION], spread="trip_id")
         return -1
     fresh = stamped.where(F.col("pickup_datetime") > F.lit(high_water))
     # trip_id hashes the pickup time, so a key's month never changes.
     upsert_by_key(spark, target_path, fresh, ["trip_id"], PARTITION, staging_path,
-                  partition_follows_key=True)
+                  partition_follows_key=True, spread="trip_id")
     return 0
 
 
@@ -64,4 +64,4 @@ def merge_fact(spark: SparkSession, target_path: str, batch: DataFrame, staging_
     enforce_contract(batch.select(*CONTRACT_COLUMNS))
     stamped = batch.withColumn(PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
     upsert_by_key(spark, target_path, stamped, ["trip_id"], PARTITION, staging_path,
-                  partition_follows_key=True)
+                  partition_follows_key=True, spread="trip_id")

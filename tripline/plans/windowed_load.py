@@ -187,7 +187,8 @@ class WindowedStore:
         fresh = staged.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
         refresh_window(self.spark, self.staging, fresh, "pickup_datetime",
                        F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
-                       "pickup_month", months_overlapping(start, end), self.scratch("staging"))
+                       "pickup_month", months_overlapping(start, end), self.scratch("staging"),
+                       spread="trip_id")
         results = q.with_status(staging_checks(self.staging_table()))
         results.write.mode("append").parquet(self.checks)
         return results
