@@ -100,3 +100,26 @@ def test_typed_load_fails_on_a_malformed_row(spark, scratch_dir):
     with pytest.raises(Exception):
         load_typed_csv(spark, f"{scratch_dir}/csv", f"{scratch_dir}/table",
                        "VendorID int, fare double").collect()
+
+
+def test_missing_columns_are_padded_with_typed_nulls(spark):
+    df = spark.createDataFrame([(1, "x")], "VendorID int, extra_col string")
+    padded = C.null_columns(df, [("vendorid", "int"), ("Airport_fee", "double")])
+    assert padded.columns == ["VendorID", "extra_col", "Airport_fee"]
+    assert padded.schema["Airport_fee"].dataType.simpleString() == "double"
+    assert padded.first().Airport_fee is None
+
+
+def test_epoch_seconds_of_wall_clock_time(spark):
+    df = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 1, 0),)], "t timestamp_ntz")
+    assert df.select(C.epoch_seconds("t").alias("s")).first().s == 60
+
+
+def test_positive_check_and_label_join(spark):
+    from tripline.operators import quality as q
+    from tripline.operators.lookup import label_join
+    df = spark.createDataFrame([(0.0, 1), (2.0, 7), (None, 2)], "x double, code int")
+    assert q.positive(df, "t", ["x"]).first().failures == 1
+    names = spark.createDataFrame([(1, "card"), (2, "cash")], "code int, name string")
+    got = sorted((r.code, r.name) for r in label_join(df, names, "code").collect())
+    assert got == [(1, "card"), (2, "cash"), (7, None)]
