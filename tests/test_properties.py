@@ -85,3 +85,11 @@ def test_fact_plan_broadcasts_lookups_and_runs_no_python(spark, small_dir):
     assert plan.count("BroadcastHashJoin") == 3
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_window_predicate_reaches_both_scans(spark, small_dir):
+    from tripline.plans.windowed_load import staged_window
+    plan = staged_window(spark, small_dir, "2019-06-01", "2019-07-01") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-06-01T00:00)" in plan
+    assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-06-01T00:00)" in plan
