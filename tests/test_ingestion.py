@@ -53,3 +53,12 @@ def test_no_readable_file_fails(spark):
     store = table_file_store(spark.createDataFrame([("u1",)], "source_url string"))
     with pytest.raises(FileNotFoundError):
         scan_skip_broken(listing, store, "fhv")
+
+
+def test_every_month_missing_lands_an_empty_table(spark, mid_dir, scratch_dir):
+    import glob
+    out = ing.monthly_range_ingest(spark, mid_dir, services=("green",), start="2020-11",
+                                   end="2020-12", root=scratch_dir).collect()
+    assert [(r.status, r.rows) for r in out] == [("missing", 0)]
+    landed = glob.glob(f"{scratch_dir}/ingestion/*/trips")
+    assert len(landed) == 1 and spark.read.parquet(landed[0]).count() == 0
