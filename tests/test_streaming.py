@@ -66,3 +66,7 @@ def test_threshold_count_stops_when_idle(spark, mid_dir):
     live = jobs.threshold_count(spark, mid_dir, idle_seconds=3.0)
     assert time.monotonic() - began < 120
     assert_matches(live, jobs.THRESHOLD_COUNT_SQL, mid_dir)
+
+
+def test_state_store_sessions_match_expected_sql(spark, mid_dir):
+    assert_matches(jobs.session_counts_in_state_store(spark, mid_dir), jobs.SESSION_COUNT_SQL, mid_dir)
