@@ -70,3 +70,30 @@ def test_threshold_count_stops_when_idle(spark, mid_dir):
 
 def test_state_store_sessions_match_expected_sql(spark, mid_dir):
     assert_matches(jobs.session_counts_in_state_store(spark, mid_dir), jobs.SESSION_COUNT_SQL, mid_dir)
+
+
+def test_state_store_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
+    import datetime as dt
+    from tripline.streaming.source import LOG_SCHEMA
+
+    def msg(offset, zone, when):
+        zone_text = "null" if zone is None else str(zone)
+        value = ('{"lpep_pickup_datetime": "%s", "lpep_dropoff_datetime": "%s", "PULocationID": %s, '
+                 '"DOLocationID": 1, "passenger_count": 1, "trip_distance": 1.0, "tip_amount": 0.0, '
+                 '"total_amount": 5.0}' % (when, when, zone_text))
+        return ("green-trips", 0, offset, dt.datetime(2025, 11, 3, 12, 0, offset), None, value)
+
+    # Made-up topic log for the test: batch 1 has two sessions in zone 7 (8 minutes apart) and
+    # one NULL-zone trip; batch 2 brings a late event at 10:04 that bridges zone 7's sessions.
+    first = [msg(0, 7, "2025-11-03 10:00:00"), msg(1, 7, "2025-11-03 10:08:00"),
+             msg(2, None, "2025-11-03 10:00:00")]
+    second = [msg(3, 7, "2025-11-03 10:04:00")]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{scratch_dir}/log/segment={i:04d}")
+    out = jobs.session_counts_in_state_store(spark, f"{scratch_dir}/log", root=scratch_dir,
+                                             max_files_per_trigger=1, file_glob="*.parquet")
+    got = sorted(((r.PULocationID if r.PULocationID is not None else -1), str(r.session_start),
+                  str(r.session_end), r.num_trips) for r in out.collect())
+    assert got == [(-1, "2025-11-03 10:00:00", "2025-11-03 10:05:00", 1),
+                   (7, "2025-11-03 10:00:00", "2025-11-03 10:13:00", 3)]
