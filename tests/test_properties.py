@@ -93,3 +93,15 @@ def test_window_predicate_reaches_both_scans(spark, small_dir):
         ._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-06-01T00:00)" in plan
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-06-01T00:00)" in plan
+
+
+def test_key_replace_sink_replaces_touched_keys_and_tolerates_replays(spark, scratch_dir):
+    from tripline.streaming.sinks import KeyReplaceSink
+    sink = KeyReplaceSink(f"{scratch_dir}/t", "zone", shards=4)
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "zone int, v string")
+    sink(first, 0)
+    second = spark.createDataFrame([(1, "z"), (None, "m")], "zone int, v string")
+    sink(second, 1)
+    sink(second, 1)
+    got = sorted((r.zone if r.zone is not None else -1, r.v) for r in sink.read(spark).collect())
+    assert got == [(-1, "m"), (1, "z"), (2, "c")]
