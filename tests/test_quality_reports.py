@@ -39,3 +39,10 @@ def test_seeded_faults_fail_checks(spark):
            q.union_all([q.not_null(df, "t", ["k"]), q.non_negative(df, "t", ["amount"])]).collect()}
     assert res == {"k": 1, "amount": 1}
     assert q.repeated_values(df, "t", ["k"]).first().failures == 1
+
+
+def test_freshness_of_an_empty_table_is_an_error(spark):
+    from tripline.operators import quality as q
+    empty = spark.createDataFrame([], "t timestamp_ntz")
+    row = q.freshness(empty, "empty", "t", "2021-01-02 12:00:00").first()
+    assert row.newest is None and row.status == "error"

@@ -122,11 +122,14 @@ def scalar_check(actual: DataFrame, expected: int) -> DataFrame:
 
 def freshness(df: DataFrame, table: str, ts: str, as_of: str, warn_hours: float = 24,
               error_hours: float = 48) -> DataFrame:
-    """Age in hours of the newest ``ts`` relative to ``as_of``; warn and error limits."""
+    """Age in hours of the newest ``ts`` relative to ``as_of``; warn and error limits.
+
+    A table with no timestamp at all has no fresh data and reports 'error'.
+    """
     newest = df.agg(F.max(ts).alias("newest"))
     age = (F.unix_seconds(F.lit(as_of).cast("timestamp"))
            - F.unix_seconds(F.col("newest").cast("timestamp"))) / 3600.0
     return newest.select(F.lit(table).alias("table_name"), "newest", age.alias("age_hours")).select(
         "table_name", "newest", "age_hours",
-        F.when(F.col("age_hours") > error_hours, "error")
+        F.when(F.col("newest").isNull() | (F.col("age_hours") > error_hours), "error")
         .when(F.col("age_hours") > warn_hours, "warn").otherwise("pass").alias("status"))

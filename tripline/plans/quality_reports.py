@@ -214,7 +214,7 @@ LOCATION_RELATIONSHIPS_SQL = " UNION ALL ".join(
 TRIP_FRESHNESS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, max({c}) AS newest, "
     f"(epoch(TIMESTAMP '2021-01-02 12:00:00') - epoch(max({c}))) / 3600.0 AS age_hours, "
-    f"CASE WHEN (epoch(TIMESTAMP '2021-01-02 12:00:00') - epoch(max({c}))) / 3600.0 > 48 THEN 'error' "
+    f"CASE WHEN max({c}) IS NULL OR (epoch(TIMESTAMP '2021-01-02 12:00:00') - epoch(max({c}))) / 3600.0 > 48 THEN 'error' "
     f"WHEN (epoch(TIMESTAMP '2021-01-02 12:00:00') - epoch(max({c}))) / 3600.0 > 24 THEN 'warn' "
     f"ELSE 'pass' END AS status FROM {t}"
     for t, c in (("yellow_trips", "tpep_pickup_datetime"), ("green_trips", "lpep_pickup_datetime"),
