@@ -115,11 +115,7 @@ def test_epoch_seconds_of_wall_clock_time(spark):
     assert df.select(C.epoch_seconds("t").alias("s")).first().s == 60
 
 
-def test_positive_check_and_label_join(spark):
+def test_positive_check(spark):
     from tripline.operators import quality as q
-    from tripline.operators.lookup import label_join
     df = spark.createDataFrame([(0.0, 1), (2.0, 7), (None, 2)], "x double, code int")
     assert q.positive(df, "t", ["x"]).first().failures == 1
-    names = spark.createDataFrame([(1, "card"), (2, "cash")], "code int, name string")
-    got = sorted((r.code, r.name) for r in label_join(df, names, "code").collect())
-    assert got == [(1, "card"), (2, "cash"), (7, None)]

@@ -14,15 +14,21 @@ def time_text(col: Column | str) -> Column:
     return F.date_format(col, TIME_TEXT)
 
 
-def plain_number_text(col: Column | str, scale: int = 10) -> Column:
-    """Plain decimal text with no exponent and no trailing zeros (10.0 -> '10').
+def plain_number_text(col: Column | str) -> Column:
+    """Plain decimal text of a number, all its digits and no exponent (10.0 -> '10', 1e-11 -> '0.00000000001').
 
-    The value goes through ``decimal(38, scale)`` so large and tiny doubles never
-    print in scientific notation; the fraction is then trimmed.
+    Spark prints the shortest text that identifies a double. Where that has an exponent, the decimal
+    point is moved in the text, so different numbers never get the same text.
     """
-    fixed = F.col(col) if isinstance(col, str) else col
-    text = fixed.cast(f"decimal(38,{scale})").cast("string")
-    return F.regexp_replace(text, r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$", i) for i in range(1, 5))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    digits = F.rpad(fraction, F.greatest(shift, F.length(fraction)), F.lit("0"))
+    moved = F.when(shift < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), whole, fraction)).otherwise(
+        F.concat(whole, F.substr(digits, F.lit(1), shift), F.lit("."), F.substr(digits, shift + 1)))
+    plain = F.when(exponent != "", F.concat(sign, moved)).otherwise(text)
+    return F.regexp_replace(plain, r"(\.[0-9]*[1-9])0+$|\.0*$", "$1")
 
 
 def decimal_text(col: Column | str, precision: int = 18, scale: int = 3) -> Column:

@@ -1,34 +1,20 @@
-"""Keep one row per key, chosen by an ordering, without a window shuffle per group.
+"""Keep one row per key, chosen by an ordering.
 
-The chosen row is the minimum of a struct whose leading fields encode the
-ordering (a NULL flag before each value puts NULLs last) and whose last field is
-the row itself. ``min`` is an ordinary aggregate, so Spark computes a partial
-minimum in every input partition before the exchange: a key that holds a third
-of all rows sends one row per partition across the network, not all of them,
-and no task ever holds a whole group.
+Spark limits each partition to the first row per key before the exchange
+(``WindowGroupLimit``), so a key that holds a third of all rows sends one row per
+partition across the network, not all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripline.functions.columns import col_of
 
 
-def _descending(c: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(data_type, T.DateType):
-        return -F.unix_date(c)
-    if isinstance(data_type, T.NumericType):
-        return -c
-    raise TypeError(f"descending order is not supported for {data_type.simpleString()}")
-
-
 def keep_first(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,24 +27,10 @@ def keep_first(
     row smallest in ``tie_break`` (default: every other column, in order), so the
     result does not depend on input order. NULL keys form a group of their own.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     ordered = [name for name, _ in order]
     if tie_break is None:
         tie_break = [c for c in df.columns if c not in keys and c not in ordered]
-    fields: list[Column] = []
-    carried: dict[str, str] = {}
-    for i, (name, direction) in enumerate(list(order) + [(c, "asc") for c in tie_break]):
-        value = col_of(name)
-        if direction == "desc":
-            value = _descending(value, types[name])
-        else:
-            carried.setdefault(name, f"v{i}")
-        fields += [value.isNull().alias(f"n{i}"), value.alias(f"v{i}")]
-    # Ascending order fields already hold their column's value; only the other
-    # columns ride along as a payload, which keeps the compared struct small.
-    payload = [c for c in df.columns if c not in keys and c not in carried]
-    best = F.min(F.struct(*fields, F.struct(*payload).alias("row"))).alias("best")
-    chosen = df.groupBy(*keys).agg(best)
-    values = {**{c: F.col(f"best.{v}") for c, v in carried.items()},
-              **{c: F.col(f"best.row.{c}") for c in payload}}
-    return chosen.select(*[F.col(c) if c in keys else values[c].alias(c) for c in df.columns])
+    sort = [col_of(name).desc_nulls_last() if direction == "desc" else col_of(name).asc_nulls_last()
+            for name, direction in [*order, *[(c, "asc") for c in tie_break or keys[:1]]]]
+    best = Window.partitionBy(*[col_of(key) for key in keys]).orderBy(*sort)
+    return df.withColumn("_place", F.row_number().over(best)).where("_place = 1").drop("_place")

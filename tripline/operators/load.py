@@ -11,6 +11,8 @@ at a time; the swap of several partitions is not atomic.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +30,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+# Folder name that Spark gives to rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Upper bound of rows per written file, so a busy partition becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def laid_out(df: DataFrame, partition_by: Sequence[str], spread: str | None) -> DataFrame:
-    """Range-partition rows on (partition columns, ``spread``) before a partitioned write.
+    """Bring the rows of a partition together before a partitioned write.
 
-    Each task then holds a contiguous slice and writes one file into few
-    partitions, instead of every task writing a small file into every partition;
-    a partition holding a third of all rows is split across tasks by ``spread``.
+    Each task then writes into few partitions, instead of a small file into every
+    one. Adaptive execution splits a partition that holds very many rows and
+    merges small ones. Without ``spread`` rows stay where they are.
     """
     if not partition_by or spread is None:
         return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_by, spread)
+    return df.hint("rebalance", *[F.col(column) for column in partition_by])
 
 
 def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -119,17 +123,8 @@ def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,
      .partitionBy(partition_col).parquet(target_path))
     body = staged.drop(partition_col).limit(0)
     for value in emptied:
-        body.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={value}")
-
-
-def written_partitions(spark: SparkSession, path: str, partition_col: str, schema) -> set:
-    """Partition values that hold files under ``path``, from the file listing alone."""
-    marker = f"/{partition_col}="
-    values = set()
-    for f in spark.read.schema(schema).parquet(path).inputFiles():
-        if marker in f:
-            values.add(f.split(marker, 1)[1].split("/", 1)[0])
-    return values
+        name = NULL_PARTITION if value is None else value
+        body.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={name}")
 
 
 def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str,
@@ -138,12 +133,13 @@ def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str
     """Make ``content`` the whole new content of the ``affected`` partitions.
 
     ``content`` usually reads the target itself, so it is first written to a
-    fresh staging folder; only then are the target's partitions replaced. Which
-    affected partitions kept rows is read from the staged files' names.
+    fresh staging folder; only then are the target's partitions replaced.
     """
     write_replace(content, staging_path, [partition_col], spread)
-    kept = written_partitions(spark, staging_path, partition_col, content.schema)
-    emptied = [p for p in affected if str(p) not in kept]
+    staged = spark.read.schema(content.schema).parquet(staging_path)
+    # As text, since a stored day reads back as a date but may come as a string.
+    kept = {row[0] for row in staged.select(F.col(partition_col).cast("string")).distinct().collect()}
+    emptied = [part for part in affected if (part if part is None else str(part)) not in kept]
     swap_partitions(spark, staging_path, target_path, partition_col, emptied, content.schema)
 
 
@@ -179,16 +175,20 @@ def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys:
     partition, as a trip key that embeds its pickup time fixes the month), the
     batch alone names them. Otherwise a semi join of the target's key and
     partition columns (a pruned scan) with the batch keys finds the old versions.
+    NULL is a key and a partition like any other.
     """
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*[F.col(key).alias(f"_new_{key}") for key in keys]).distinct()
+    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys])
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
     parts = batch.select(partition_col).distinct()
     if not partition_follows_key:
-        old_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
+        old_parts = target.select(*keys, partition_col).join(batch_keys, same_key, "left_semi")
         parts = parts.union(old_parts.select(partition_col).distinct()).distinct()
     affected = sorted({r[0] for r in parts.collect()}, key=str)
-    kept = (target.where(F.col(partition_col).isin(affected))
-            .join(batch_keys, list(keys), "left_anti"))
+    rewritten = F.col(partition_col).isin([part for part in affected if part is not None])
+    if None in affected:
+        rewritten = rewritten | F.col(partition_col).isNull()
+    kept = target.where(rewritten).join(batch_keys, same_key, "left_anti")
     # New batch columns are appended to the table; earlier rows read them as NULL.
     added = [c for c in batch.columns if c not in target.columns]
     content = kept.unionByName(batch, allowMissingColumns=True).select(*target.columns, *added)

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.lookup import bounded_broadcast
 
 RESULT_COLUMNS = ["table_name", "column_name", "check", "failures"]
 
@@ -81,24 +80,23 @@ def orphans(child: DataFrame, table: str, columns: Sequence[str], parent: DataFr
             parent_key: str) -> DataFrame:
     """Non-NULL child keys with no parent row: failing rows and distinct orphan IDs.
 
-    The parent keys are broadcast after a size check; one pass over the child
-    labels every checked column, then a single aggregation counts all of them.
+    Rows are counted per ID first, so only the few distinct IDs are joined to the
+    parent, however many rows share one.
     """
-    keys = bounded_broadcast(parent.select(parent_key).distinct())
-    labelled = child.select(*columns)
-    for i, c in enumerate(columns):
-        hit = keys.select(F.col(parent_key).alias(f"_k{i}"), F.lit(True).alias(f"_m{i}"))
-        labelled = labelled.join(hit, labelled[c] == hit[f"_k{i}"], "left")
-    lost = {c: F.col(c).isNotNull() & F.col(f"_m{i}").isNull() for i, c in enumerate(columns)}
-    aggs = []
-    for c, p in lost.items():
-        aggs += [F.count_if(p).alias(f"f_{c}"), F.count_distinct(F.when(p, F.col(c))).alias(f"d_{c}")]
-    counts = labelled.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"f_{c}").cast("bigint").alias("failures"),
-                     F.col(f"d_{c}").cast("bigint").alias("orphan_ids")) for c in columns]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select(
-        F.lit(table).alias("table_name"), "r.column_name", F.lit("relationships").alias("check"),
-        "r.failures", "r.orphan_ids")
+    keys = parent.select(F.col(parent_key).alias("_parent")).distinct()
+    kind = parent.schema[parent_key].dataType
+    ids = child.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(kind).alias("id"))
+                                           for c in columns])).alias("r")).select("r.*")
+    checked = child.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, columns))).alias("column_name"), F.lit(None).cast(kind).alias("id"),
+        F.lit(0).cast("bigint").alias("count"))
+    counts = ids.groupBy("column_name", "id").count().union(checked)
+    lost = F.col("id").isNotNull() & F.col("_parent").isNull()
+    return (counts.join(keys, F.col("id") == F.col("_parent"), "left").groupBy("column_name")
+            .agg(F.sum(F.when(lost, F.col("count")).otherwise(0)).alias("failures"),
+                 F.count_if(lost).alias("orphan_ids"))
+            .select(F.lit(table).alias("table_name"), "column_name", F.lit("relationships").alias("check"),
+                    "failures", "orphan_ids"))
 
 
 def with_status(results: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from tripline import session
 from tripline.functions.columns import in_window
 from tripline.functions.keys import surrogate_key
 from tripline.functions.text import time_text
-from tripline.operators.lookup import bounded_broadcast
 from tripline.plans.star_schema import stage_fhv
 from tripline.sources.tables import read_table
 
@@ -52,7 +51,7 @@ def top_pickup_zone(spark: SparkSession, data_dir: str,
     best = sums.orderBy(F.desc_nulls_last("total_amount_sum"), F.asc("PULocationID")).limit(1)
     zones = read_table(spark, data_dir, "taxi_zones").select(
         F.col("locationid").alias("PULocationID"), "zone")
-    return best.join(bounded_broadcast(zones), "PULocationID", "left").select(
+    return best.join(zones, "PULocationID", "left").select(
         "PULocationID", "zone", "total_amount_sum")
 
 
@@ -70,7 +69,7 @@ def top_tip_dropoff_zone(spark: SparkSession, data_dir: str,
     best = (trips.groupBy("DOLocationID").agg(F.max("tip_amount").alias("max_tip"))
             .orderBy(F.desc_nulls_last("max_tip"), F.asc("DOLocationID")).limit(1))
     names = zones.select(F.col("locationid").alias("DOLocationID"), "zone")
-    return best.join(bounded_broadcast(names), "DOLocationID", "left").select(
+    return best.join(names, "DOLocationID", "left").select(
         "DOLocationID", "zone", "max_tip")
 
 
@@ -106,7 +105,7 @@ def least_frequent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = yellow.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"))
     zones = read_table(spark, data_dir, "taxi_zones").select(
         F.col("locationid").alias("PULocationID"), "zone")
-    per_zone = (per_id.join(bounded_broadcast(zones), "PULocationID", "left")
+    per_zone = (per_id.join(zones, "PULocationID", "left")
                 .groupBy("zone").agg(F.sum("n").cast("bigint").alias("trips")))
     # One row per zone name: the ranked set is bounded by the zone lookup.
     rank = F.row_number().over(Window.orderBy(F.asc("trips"), F.asc_nulls_first("zone")))
@@ -173,7 +172,7 @@ def base_code(c) -> "F.Column":
 
 def base_number(code) -> "F.Column":
     """Digits after the leading 'B' as an int; NULL unless all of them are digits."""
-    return F.when(code.rlike(r"^B[0-9]+$"), F.substring(code, 2, 1 << 20).try_cast("int"))
+    return F.when(code.rlike(r"^B[0-9]+$"), F.substr(code, F.lit(2)).try_cast("int"))
 
 
 def safe_cast_trips(spark: SparkSession, data_dir: str) -> DataFrame:

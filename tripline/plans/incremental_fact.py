@@ -44,11 +44,13 @@ def load_fact(spark: SparkSession, target_path: str, fact: DataFrame, staging_pa
     if not path_exists(spark, target_path):
         write_replace(stamped, target_path, [PARTITION], spread="trip_id")
         return -1
-    high_water = spark.read.parquet(target_path).agg(F.max("pickup_datetime")).first()[0]
+    high_water = spark.read.parquet(target_path).agg(
+        F.max("pickup_datetime").cast("string")).first()[0]
     if high_water is None:
         write_replace(stamped, target_path, [PARTITION], spread="trip_id")
         return -1
-    fresh = stamped.where(F.col("pickup_datetime") > F.lit(high_water))
+    # As text, the wall-clock time never passes through the host's time zone.
+    fresh = stamped.where(F.col("pickup_datetime") > F.lit(high_water).cast("timestamp_ntz"))
     # trip_id hashes the pickup time, so a key's month never changes.
     upsert_by_key(spark, target_path, fresh, ["trip_id"], PARTITION, staging_path,
                   partition_follows_key=True, spread="trip_id")

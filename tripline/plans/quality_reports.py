@@ -154,11 +154,21 @@ def star_schema_test_results(models: dict[str, DataFrame]) -> DataFrame:
                       F.col("check").alias("test"), "failures", "status")
 
 
-def star_schema_tests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the star schema over the whole input, then run its 33 tests."""
+def star_schema_tests(spark: SparkSession, data_dir: str, root: str | None = None,
+                      strict: bool = False) -> DataFrame:
+    """Build the star schema over the whole input, run its 33 tests and store their report.
+
+    With ``strict``, a failing test fails the run once the report is written.
+    """
     from tripline.plans.star_schema_run import build_star_schema
     models = build_star_schema(spark, data_dir, root=root, run_tests=False).models
-    return star_schema_test_results(models)
+    report = f"{session.run_folder(spark, 'star_schema_tests', root)}/report"
+    star_schema_test_results(models).write.parquet(report)
+    stored = spark.read.parquet(report)
+    if strict and (failed := [f"{row['model']}.{row['column_name']} {row['test']}"
+                              for row in stored.where("status = 'fail'").collect()]):
+        raise RuntimeError(f"failing tests: {', '.join(failed)}; report in {report}")
+    return stored
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

@@ -23,7 +23,6 @@ from tripline.functions.keys import SURROGATE_NULL_TEXT, surrogate_key
 from tripline.functions.text import time_text
 from tripline.operators.dedup import keep_first
 from tripline.operators.load import write_replace
-from tripline.operators.lookup import bounded_broadcast
 from tripline.sources.tables import read_table
 
 YELLOW_MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
@@ -152,7 +151,7 @@ def conform_trips(green: DataFrame, yellow: DataFrame, payment_types: DataFrame)
          F.col("service_type")], sep="-", null_text=SURROGATE_NULL_TEXT))
     labels = payment_types.select(F.col("payment_type").alias("_code"),
                                   F.col("description").alias("_description"))
-    labelled = keyed.join(bounded_broadcast(labels), keyed.payment_type == labels._code, "left")
+    labelled = keyed.join(labels, keyed.payment_type == labels._code, "left")
     return labelled.withColumn(
         "payment_type_description", F.coalesce("_description", F.lit("Unknown"))
     ).select(*INT_TRIPS_COLUMNS, *extra)
@@ -169,7 +168,7 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 
 def trip_fact(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Conformed trips with pickup and drop-off zone names and minutes crossed."""
-    zones_small = bounded_broadcast(zones_dim.select("location_id", "borough", "zone"))
+    zones_small = zones_dim.select("location_id", "borough", "zone")
     pickup = zones_small.select(F.col("location_id").alias("_pu"),
                                 F.col("borough").alias("pickup_borough"),
                                 F.col("zone").alias("pickup_zone"))

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripline import session
 from tripline.functions.keys import skip_null_key
@@ -21,7 +22,6 @@ from tripline.functions.text import decimal_text, time_text
 from tripline.operators import quality as q
 from tripline.operators.dedup import keep_first
 from tripline.operators.load import path_exists, refresh_window
-from tripline.operators.lookup import bounded_broadcast
 from tripline.sources.tables import read_table
 
 DEFAULT_START, DEFAULT_END = "2019-01-01", "2021-01-01"
@@ -111,7 +111,7 @@ def stage_window(landed: DataFrame, payment_names: DataFrame, start: str, end: s
                          decimal_text(F.coalesce("total_amount", F.lit(0.0)))], sep="||")
     names = payment_names.select(F.col("payment_type_id").alias("_id"),
                                  F.col("payment_type_name").alias("_name"))
-    labelled = latest.join(bounded_broadcast(names), latest.payment_type_id == names._id, "left")
+    labelled = latest.join(names, latest.payment_type_id == names._id, "left")
     return labelled.withColumns({
         "trip_id": key,
         "payment_type_name": F.coalesce("_name", F.lit("unknown")),
@@ -177,6 +177,7 @@ class WindowedStore:
         self.report = f"{folder}/trips_report"
         self.checks = f"{folder}/check_results"
         self._staging_runs = 0
+        self._schemas: dict[str, StructType] = {}
 
     def scratch(self, name: str) -> str:
         self._staging_runs += 1
@@ -185,6 +186,7 @@ class WindowedStore:
     def refresh_staging(self, staged: DataFrame, start: str, end: str) -> DataFrame:
         """Replace the window's rows in the staging table, then run its checks."""
         fresh = staged.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+        self._schemas[self.staging] = fresh.schema
         refresh_window(self.spark, self.staging, fresh, "pickup_datetime",
                        F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
                        "pickup_month", months_overlapping(start, end), self.scratch("staging"),
@@ -198,6 +200,7 @@ class WindowedStore:
         _require_days(start, end)
         report = daily_report(self.staging_table(), start, end).withColumn(
             "trip_month", F.date_format("trip_date", "yyyy-MM"))
+        self._schemas[self.report] = report.schema
         refresh_window(self.spark, self.report, report, "trip_date",
                        F.lit(start[:10]).cast("date"), F.lit(end[:10]).cast("date"),
                        "trip_month", months_overlapping(start, end), self.scratch("report"))
@@ -205,13 +208,18 @@ class WindowedStore:
         results.write.mode("append").parquet(self.checks)
         return results
 
+    def _stored(self, path: str) -> DataFrame:
+        """A stored table; one whose windows were all empty has no files, so its schema is given."""
+        schema = self._schemas.get(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
     def staging_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.staging).select(*STAGING_COLUMNS)
+        return self._stored(self.staging).select(*STAGING_COLUMNS)
 
     def report_table(self) -> DataFrame:
-        if not path_exists(self.spark, self.report):
+        if self.report not in self._schemas and not path_exists(self.spark, self.report):
             return daily_report(self.staging_table(), "1900-01-01", "1900-01-01")
-        return self.spark.read.parquet(self.report).select(*REPORT_COLUMNS)
+        return self._stored(self.report).select(*REPORT_COLUMNS)
 
 
 def _store(spark: SparkSession, root: str | None) -> WindowedStore:

@@ -26,11 +26,10 @@ FileStore = Callable[[DataFrame], DataFrame]
 def table_file_store(trips: DataFrame, url_col: str = "source_url") -> FileStore:
     """Serve files from a table that records each row's source file URL.
 
-    The requested URL list is one row per file, bounded by the manifest, so it
-    is broadcast into a semi join; the trip table is scanned once.
+    The trip table is scanned once, in a semi join with the requested URLs.
     """
     def fetch(urls: DataFrame) -> DataFrame:
-        wanted = F.broadcast(urls.select(F.col("url").alias("_url")).distinct())
+        wanted = urls.select(F.col("url").alias("_url")).distinct()
         return trips.join(wanted, trips[url_col] == wanted["_url"], "left_semi")
     return fetch
 
@@ -128,15 +127,17 @@ def convert_months(spark: SparkSession, listing: DataFrame, store: FileStore, se
         .when(F.col("url").isNull() | (F.col("size_bytes") <= BROKEN_FILE_BYTES), "failed")
         .otherwise("ok"))
     ok = judged.where(F.col("status") == "ok")
-    rows = store(ok).join(F.broadcast(ok.select(F.col("url").alias("source_url"), "year_month")),
-                          "source_url")
+    rows = store(ok).join(ok.select(F.col("url").alias("source_url"), "year_month"), "source_url")
     rows.write.mode("append").partitionBy("year_month").parquet(out_path)
-    written = (spark.read.parquet(out_path).groupBy("year_month")
+    # With the schema given, a folder that no month was written to reads as empty.
+    written = (spark.read.schema(rows.schema).parquet(out_path).groupBy("year_month")
                .agg(F.count(F.lit(1)).alias("written")))
     return (judged.join(written, "year_month", "left")
             .select("year_month", "status",
                     F.when(F.col("status") == "ok", F.coalesce("written", F.lit(0)))
-                    .otherwise(F.lit(0)).cast("bigint").alias("rows")))
+                    .otherwise(F.lit(0)).cast("bigint").alias("rows"))
+            # A month with several listed files is converted if any of them is.
+            .groupBy("year_month").agg(F.max("status").alias("status"), F.max("rows").alias("rows")))
 
 
 def scan_skip_broken(listing: DataFrame, store: FileStore, service: str) -> DataFrame:
@@ -168,12 +169,15 @@ def pages_before_first_empty(pages: DataFrame) -> DataFrame:
     """Each endpoint's pages numbered below its first empty page (all pages if none is empty).
 
     The stop page per endpoint is a small aggregate joined back; later pages,
-    including stray non-empty ones after the stop, are never read.
+    including stray non-empty ones after the stop, are never read. A taken page
+    that isn't a JSON array (an error page, say) fails the run.
     """
     empty = F.json_array_length("body") == 0
     stops = pages.groupBy("endpoint").agg(F.min(F.when(empty, F.col("page_number"))).alias("_stop"))
     return (pages.join(stops, "endpoint")
             .where(F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
+            .withColumn("body", F.when(F.json_array_length("body").isNotNull(), F.col("body")).otherwise(
+                F.raise_error(F.concat(F.lit("not a JSON array: page "), "page_number", F.lit(" of "), "endpoint"))))
             .drop("_stop"))
 
 
