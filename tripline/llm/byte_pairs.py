@@ -34,20 +34,20 @@ FEWEST_GAPS = 8
 # Bytes of chunk texts whose tokens a Python worker keeps.
 KEPT_BYTES = 32 << 20
 _HASHED_AT_ONCE = 1 << 20
-_WINDOW = 32
-_GEAR = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
+_WINDOW = 16
+_GEAR = np.random.default_rng(1).integers(0, 1 << 16, 256, dtype=np.uint16)
 
 
 def _rolling_cuts(data: np.ndarray) -> np.ndarray:
-    """Positions where the hash of the last 32 bytes has its top bits clear."""
+    """Positions where the hash of the last 16 bytes has its top bits clear."""
     found = []
     for start in range(0, len(data), _HASHED_AT_ONCE):
         before = min(start, _WINDOW - 1)
         hashes = _GEAR[data[start - before:start + _HASHED_AT_ONCE]]
-        for shift in (1, 2, 4, 8, 16):
-            older = hashes[:-shift] << np.uint32(shift)
+        for shift in (1, 2, 4, 8):
+            older = hashes[:-shift] << np.uint16(shift)
             hashes[shift:] += older
-        found.append(np.flatnonzero(hashes[before:] >> np.uint32(32 - CHUNK_BITS) == 0) + start + 1)
+        found.append(np.flatnonzero(hashes[before:] < 1 << _WINDOW - CHUNK_BITS) + start + 1)
     return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
 
 
@@ -102,8 +102,9 @@ class Tokenizer:
 
     def encode_plainly(self, text: bytes) -> np.ndarray:
         self.encoded_bytes += len(text)
-        return np.array(self._encoding.encode(text.decode("utf-8", "replace"), allowed_special="all"),
-                        dtype=np.int32)
+        special = "all" if END_OF_TEXT.encode() in text else set()
+        return self._encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=special,
+                                              disallowed_special=()).astype(np.int32)
 
     def _chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a chunk and where each ends, from the store if it was seen before."""
@@ -192,8 +193,9 @@ def decoded(tokens: Column | str, vocabulary: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(vocabulary)
-        return pa.array([None if row.as_py() is None else tokenizer.decode(row.as_py()) for row in rows],
-                        pa.string())
+        tokens, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0))
+        texts = [tokenizer.decode(part.tolist()) for part in np.split(tokens, ends)[:len(rows)]]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return decode(tokens)
 
