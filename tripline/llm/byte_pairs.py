@@ -184,7 +184,8 @@ def encoded(text: Column | str, vocabulary: bytes) -> Column:
         offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.zeros(0, np.int32)])))
 
-    return encode((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    # Left deterministic, Spark would merge this into each later use of the tokens and encode anew.
+    return encode.asNondeterministic()((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
 def decoded(tokens: Column | str, vocabulary: bytes) -> Column:
