@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripline.sources.tables import read_table
 
 # How the vocabulary's texts are split into words before pairs are merged.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -104,7 +104,7 @@ class Tokenizer:
         self.encoded_bytes += len(text)
         special = "all" if END_OF_TEXT.encode() in text else set()
         return self._encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=special,
-                                              disallowed_special=()).astype(np.int32)
+                                              disallowed_special=()).view(np.int32)
 
     def _chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a chunk and where each ends, from the store if it was seen before."""
