@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_BITS = 10
 FEWEST_GAPS = 8
 # Bytes of chunk texts whose tokens a Python worker keeps.
-KEPT_BYTES = 32 << 20
+KEPT_BYTES = 16 << 20
 _HASHED_AT_ONCE = 1 << 20
 _WINDOW = 16
 _GEAR = np.random.default_rng(1).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -96,7 +96,7 @@ class Tokenizer:
             self._bytes[rank] = token
         self._bytes[-1] = END_OF_TEXT.encode()
         self._lengths = np.array([len(token) for token in self._bytes])
-        self._chunks: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        self._chunks: dict[bytes, np.ndarray] = {}
         self._kept = 0
         self.encoded_bytes = 0
 
@@ -104,20 +104,19 @@ class Tokenizer:
         self.encoded_bytes += len(text)
         special = "all" if END_OF_TEXT.encode() in text else set()
         return self._encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=special,
-                                              disallowed_special=()).view(np.int32)
+                                              disallowed_special=()).astype(np.int32)
 
     def _chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a chunk and where each ends, from the store if it was seen before."""
-        known = self._chunks.get(text)
-        if known is None:
+        tokens = self._chunks.get(text)
+        if tokens is None:
             tokens = self.encode_plainly(text)
-            known = tokens, np.cumsum(self._lengths[tokens])
             if self._kept + len(text) > KEPT_BYTES:
                 self._chunks.clear()
                 self._kept = 0
-            self._chunks[text] = known
+            self._chunks[text] = tokens
             self._kept += len(text)
-        return known
+        return tokens, np.cumsum(self._lengths[tokens])
 
     def encode(self, text: bytes) -> np.ndarray:
         """Tokens of a UTF-8 text, exactly those that encoding it in one piece gives."""
