@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,12 +174,18 @@ def together_by_content(documents: DataFrame, text_column: str = "text") -> Data
             .hint("rebalance", F.col(name)).drop(name))
 
 
+def _on_workers(vocabulary: bytes) -> Broadcast[bytes]:
+    """The rank file's content (about a megabyte), sent to each executor once instead of with every task."""
+    return SparkSession.active().sparkContext.broadcast(vocabulary)
+
+
 def encoded(text: Column | str, vocabulary: bytes) -> Column:
     """Token IDs of a text column; NULL counts as empty and gives an empty array."""
+    ranks = _on_workers(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(vocabulary)
+        tokenizer = _tokenizer(ranks.value)
         tokens = [tokenizer.encode(text.as_py() or b"") for text in texts]
         offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.zeros(0, np.int32)])))
@@ -189,10 +196,11 @@ def encoded(text: Column | str, vocabulary: bytes) -> Column:
 
 def decoded(tokens: Column | str, vocabulary: bytes) -> Column:
     """Text of a column of token IDs; NULL stays NULL."""
+    ranks = _on_workers(vocabulary)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(vocabulary)
+        tokenizer = _tokenizer(ranks.value)
         tokens, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0))
         texts = [tokenizer.decode(part.tolist()) for part in np.split(tokens, ends)[:len(rows)]]
         return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
