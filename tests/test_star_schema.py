@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches
 from tripline.plans import star_schema as ss
+from tripline.plans.star_schema_run import DEVELOPMENT_WINDOW, build_star_schema
 
 
 def test_staging_views_match_expected_sql(spark, mid_dir):
@@ -28,6 +29,22 @@ def test_mart_reports_match_expected_sql(spark, mid_dir):
     assert_matches(ss.month_trip_total(spark, mid_dir), ss.MONTH_TRIP_TOTAL_SQL, mid_dir)
 
 
+def test_mart_reports_scan_only_their_months(spark, mid_dir):
+    for report in (ss.zone_revenue_ranking, ss.month_trip_total):
+        plan = report(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(lpep_pickup_datetime" in plan
+
+
+def test_development_build_holds_one_month_of_the_whole_build(spark, mid_dir):
+    small = build_star_schema(spark, mid_dir, run_tests=False, window=DEVELOPMENT_WINDOW, view_prefix="dev_").models
+    fact, mart = ss.build_fact(spark, mid_dir), ss.build_mart(spark, mid_dir)
+    month = fact.where("date_trunc('month', pickup_datetime) = '2019-01-01'")
+    assert 0 < small["fct_trips"].count() == month.count() == small["int_trips"].count()
+    assert small["fct_trips"].join(month, "trip_id", "left_anti").isEmpty()
+    assert small["monthly_zone_revenue"].count() == mart.where("revenue_month = '2019-01-01'").count()
+    assert small["stg_fhv_trips"].count() == ss.fhv_staging_view(spark, mid_dir).count()
+
+
 def test_contract_rejects_changed_schema(spark, mid_dir):
     fact = ss.build_fact(spark, mid_dir)
     ss.enforce_contract(fact)

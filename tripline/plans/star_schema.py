@@ -14,11 +14,11 @@ so data shuffles twice, once to deduplicate trips and once for the mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import session
-from tripline.functions.columns import minutes_crossed, safe_cast, to_money, vendor_name
+from tripline.functions.columns import in_window, minutes_crossed, safe_cast, to_money, vendor_name
 from tripline.functions.keys import SURROGATE_NULL_TEXT, surrogate_key
 from tripline.functions.text import time_text
 from tripline.operators.dedup import keep_first
@@ -252,6 +252,15 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_zone_revenue(build_fact(spark, data_dir))
 
 
+def mart_between(spark: SparkSession, data_dir: str, start: Column | str, end: Column | str) -> DataFrame:
+    """The mart over trips picked up in ``[start, end)``, both first days of a month.
+
+    The range is set on pickup times, so that it reaches the scans of the raw trips.
+    """
+    first, last = (F.lit(day).cast("date").cast("timestamp_ntz") for day in (start, end))
+    return monthly_zone_revenue(build_fact(spark, data_dir).where(in_window("pickup_datetime", first, last)))
+
+
 def _publish_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
@@ -330,8 +339,8 @@ def zone_revenue_ranking(spark: SparkSession, data_dir: str, year: int = 2020,
                          service: str = "Green") -> DataFrame:
     """Pickup zones ranked by one year's revenue of one service, from the mart."""
     from pyspark.sql import Window
-    mart = build_mart(spark, data_dir).where(
-        (F.col("service_type") == service) & (F.year("revenue_month") == year))
+    mart = mart_between(spark, data_dir, f"{year}-01-01", f"{year + 1}-01-01").where(
+        F.col("service_type") == service)
     totals = mart.groupBy("pickup_zone").agg(
         F.sum("revenue_monthly_total_amount").cast("decimal(38,3)").alias("total_revenue"))
     # The ranked set has one row per zone name, so a single ordered window is bounded.
@@ -342,8 +351,8 @@ def zone_revenue_ranking(spark: SparkSession, data_dir: str, year: int = 2020,
 def month_trip_total(spark: SparkSession, data_dir: str, month: str = "2019-10-01",
                      service: str = "Green") -> DataFrame:
     """Trips of one service in one month, summed from the mart (0 when none)."""
-    mart = build_mart(spark, data_dir).where(
-        (F.col("service_type") == service) & (F.col("revenue_month") == F.lit(month).cast("date")))
+    mart = mart_between(spark, data_dir, month, F.add_months(F.lit(month).cast("date"), 1)).where(
+        F.col("service_type") == service)
     return mart.agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips"))
 
 

@@ -5,6 +5,9 @@ the conformed trips, dimensions and mart are written as tables, and the fact
 is loaded incrementally (a full build on the first run). After every model is
 built the 33 data tests run and their report is stored; a strict run fails
 after writing the report when any test fails.
+
+A development build does the same in a folder of its own, with street-hail
+trips limited to a short window.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import session
+from tripline.functions.columns import dev_sample
 from tripline.operators.load import write_replace
 from tripline.plans import star_schema as ss
 from tripline.plans.incremental_fact import load_fact, read_fact
@@ -30,6 +34,7 @@ MODEL_KINDS = [("stg_green_trips", "view"), ("stg_yellow_trips", "view"),
                ("fct_trips", "incremental"), ("dim_vendors", "table"),
                ("monthly_zone_revenue", "table"), ("payment_types", "seed"),
                ("taxi_zones", "seed")]
+DEVELOPMENT_WINDOW = ("2019-01-01", "2019-02-01")
 
 
 class DataTestFailure(RuntimeError):
@@ -49,8 +54,13 @@ class StarSchemaRun:
 
 def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = None,
                       folder: str | None = None, run_tests: bool = True,
-                      strict: bool = False) -> StarSchemaRun:
-    """Build every model into ``folder`` (a fresh run folder by default)."""
+                      strict: bool = False, window: tuple[str, str] | None = None,
+                      view_prefix: str = "") -> StarSchemaRun:
+    """Build every model into ``folder`` (a fresh run folder by default).
+
+    ``window`` limits green and yellow trips to pickups in ``[start, end)``. ``view_prefix``
+    keeps the staging views of one target apart from another's.
+    """
     session.prepare(spark)
     folder = folder or session.run_folder(spark, "star_schema_run", root)
     run = StarSchemaRun(folder)
@@ -59,12 +69,14 @@ def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = Non
             *[F.col(c).cast(t).alias(c) for c, t in columns])
         write_replace(typed, f"{folder}/seeds/{seed}")
         run.models[seed] = spark.read.parquet(f"{folder}/seeds/{seed}")
-    views = {"stg_green_trips": ss.stage_green(read_table(spark, data_dir, "green_trips")),
-             "stg_yellow_trips": ss.stage_yellow(read_table(spark, data_dir, "yellow_trips")),
+    green = ss.stage_green(read_table(spark, data_dir, "green_trips"))
+    yellow = ss.stage_yellow(read_table(spark, data_dir, "yellow_trips"))
+    views = {"stg_green_trips": dev_sample(green, "pickup_datetime", window),
+             "stg_yellow_trips": dev_sample(yellow, "pickup_datetime", window),
              "stg_fhv_trips": ss.stage_fhv(read_table(spark, data_dir, "fhv_trips"))}
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        run.models[name] = spark.table(name)
+        df.createOrReplaceTempView(view_prefix + name)
+        run.models[name] = spark.table(view_prefix + name)
     trips = ss.conform_trips(run.models["stg_green_trips"], run.models["stg_yellow_trips"],
                              run.models["payment_types"])
     write_replace(trips, f"{folder}/int_trips")
@@ -91,3 +103,11 @@ def star_schema_run(spark: SparkSession, data_dir: str, root: str | None = None)
     """Build the whole star schema from empty storage and report each model's row count."""
     run = build_star_schema(spark, data_dir, root=root)
     return run.row_counts(spark)
+
+
+def star_schema_dev_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the star schema for development, with one month of street-hail trips, and report
+    each model's row count. Tables and views of other builds stay as they are."""
+    folder = session.run_folder(spark, "star_schema_dev_run", root)
+    run = build_star_schema(spark, data_dir, folder=folder, window=DEVELOPMENT_WINDOW, view_prefix="dev_")
+    return run.row_counts(spark)
