@@ -168,7 +168,9 @@ def test_encoded_documents_keep_all_rows_and_columns(odd_documents, plain_tokeni
     documents = odd_documents.drop("tokens")
     encoded = byte_pairs.encode_documents(documents, vocabulary)
     assert encoded.columns == [*documents.columns, "tokens"]
-    rows = encoded.select("text", "tokens", byte_pairs.decoded("tokens", vocabulary).alias("back")).collect()
+    rows = encoded.select("text", "tokens", byte_pairs.decoded("tokens", vocabulary).alias("back"),
+                          byte_pairs.encoded_and_decoded("text", vocabulary).alias("both")).collect()
+    assert all((row["both"]["tokens"], row["both"]["decoded"]) == (row["tokens"], row["back"]) for row in rows)
     assert len(rows) == len(ODD_TEXTS) + 1
     assert all(row["back"] == (row["text"] or "") for row in rows)
     assert encoded.limit(0).count() == 0

@@ -179,19 +179,32 @@ def _on_workers(vocabulary: bytes) -> Broadcast[bytes]:
     return SparkSession.active().sparkContext.broadcast(vocabulary)
 
 
+def _all_encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    tokens = [tokenizer.encode(text.as_py() or b"") for text in texts]
+    offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.zeros(0, np.int32)])))
+
+
+def _all_decoded(tokenizer: Tokenizer, rows: pa.ListArray) -> pa.Array:
+    tokens, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0))
+    texts = [tokenizer.decode(part.tolist()) for part in np.split(tokens, ends)[:len(rows)]]
+    return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+
+
+def _as_bytes(text: Column | str) -> Column:
+    return (F.col(text) if isinstance(text, str) else text).cast("binary")
+
+
 def encoded(text: Column | str, vocabulary: bytes) -> Column:
     """Token IDs of a text column; NULL counts as empty and gives an empty array."""
     ranks = _on_workers(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(ranks.value)
-        tokens = [tokenizer.encode(text.as_py() or b"") for text in texts]
-        offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.zeros(0, np.int32)])))
+        return _all_encoded(_tokenizer(ranks.value), texts)
 
     # Left deterministic, Spark would merge this into each later use of the tokens and encode anew.
-    return encode.asNondeterministic()((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    return encode.asNondeterministic()(_as_bytes(text))
 
 
 def decoded(tokens: Column | str, vocabulary: bytes) -> Column:
@@ -200,14 +213,27 @@ def decoded(tokens: Column | str, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(ranks.value)
-        tokens, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0))
-        texts = [tokenizer.decode(part.tolist()) for part in np.split(tokens, ends)[:len(rows)]]
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        return _all_decoded(_tokenizer(ranks.value), rows)
 
     return decode(tokens)
 
 
+def encoded_and_decoded(text: Column | str, vocabulary: bytes) -> Column:
+    """Struct of ``tokens`` and the text ``decoded`` from them; NULL counts as empty.
+
+    One Python worker does both for a task, where ``decoded(encoded(...))`` keeps two.
+    """
+    ranks = _on_workers(vocabulary)
+
+    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(ranks.value)
+        tokens = _all_encoded(tokenizer, texts)
+        return pa.StructArray.from_arrays([tokens, _all_decoded(tokenizer, tokens)], ["tokens", "decoded"])
+
+    return round_trip.asNondeterministic()(_as_bytes(text))
+
+
 def encode_documents(documents: DataFrame, vocabulary: bytes, text_column: str = "text") -> DataFrame:
     """``documents`` with their token IDs in ``tokens``, encoded next to documents like them."""
     return together_by_content(documents, text_column).withColumn("tokens", encoded(text_column, vocabulary))
@@ -217,8 +243,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its token IDs and of the text decoded from them."""
     vocabulary = read_vocabulary()
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = encode_documents(documents, vocabulary).select("doc_id", "tokens")
-    return tokens.select(
+    found = together_by_content(documents).select(
+        "doc_id", encoded_and_decoded("text", vocabulary).alias("found")).select("doc_id", "found.*")
+    return found.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded("tokens", vocabulary), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
