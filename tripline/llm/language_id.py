@@ -57,7 +57,7 @@ def fit_svm(rows: np.ndarray, signs: np.ndarray, cost: float = 10.0, passes: int
     positive = max(1, int((signs > 0).sum()))
     balance = np.where(signs > 0, len(signs) / (2 * positive), len(signs) / (2 * max(1, len(signs) - positive)))
     slack = 1 / (2 * cost * balance)
-    norms = (rows * rows).sum(axis=1) + slack
+    norms = np.einsum("ij,ij->i", rows, rows, dtype=np.float64) + slack
     weights, duals = np.zeros(rows.shape[1]), np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(passes):
@@ -121,7 +121,10 @@ class LanguageModel:
 
 
 def _with_constant(rows: np.ndarray) -> np.ndarray:
-    return np.hstack([rows.astype(np.float64), np.ones((len(rows), 1))])
+    """``rows`` with a last column of ones, in single precision, as the driver holds the whole sample."""
+    extended = np.ones((len(rows), rows.shape[1] + 1), dtype=np.float32)
+    extended[:, :-1] = rows
+    return extended
 
 
 def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
