@@ -27,6 +27,8 @@ RESULT_COLUMNS = ["unique_row_id", "filename", "VendorID", "pickup_datetime", "d
                   "PULocationID", "DOLocationID", "fare_amount", "trip_distance", "total_amount"]
 TEXT_IDS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"]
 
+FILE_MONTH = r"_tripdata_([0-9]{4}-[0-9]{2})\.parquet$"
+
 _table_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
@@ -55,6 +57,19 @@ def stamp(batch: DataFrame, service: str) -> DataFrame:
     return typed.select("unique_row_id", "filename", *body)
 
 
+def merged_months(raw: DataFrame, service: str) -> DataFrame:
+    """The rows a service table holds once every month in ``raw`` was loaded into it, in order.
+
+    That is every row whose fingerprint no earlier month has, so one pass over the trips tells what
+    many loads would keep. Rows whose URL names no month are never loaded.
+    """
+    rows = stamp(raw.where(F.col("source_url").rlike(FILE_MONTH)), service)
+    month = F.regexp_extract("filename", FILE_MONTH, 1)
+    earliest = rows.groupBy(F.col("unique_row_id").alias("_seen")).agg(F.min(month).alias("_first_month"))
+    return rows.join(earliest, (F.col("unique_row_id") == F.col("_seen"))
+                     & (month == F.col("_first_month"))).drop("_seen", "_first_month")
+
+
 class MonthlyMergeTarget:
     """A service table and its staging table under one folder."""
 
@@ -79,7 +94,7 @@ class MonthlyMergeTarget:
 
     def rows_per_month(self) -> dict[str, int]:
         """Stored rows per source file month, in one aggregation over the table."""
-        month = F.regexp_extract("filename", r"_tripdata_([0-9]{4}-[0-9]{2})\.parquet$", 1)
+        month = F.regexp_extract("filename", FILE_MONTH, 1)
         counts = self.rows().groupBy(month.alias("m")).count().collect()
         return {r.m: r["count"] for r in counts}
 
@@ -143,7 +158,7 @@ def _plain(col: str) -> str:
             r"'(\.[0-9]*[1-9])0+$|\.0+$', '\1')")
 
 
-def _fingerprint(p: str) -> str:
+def fingerprint_sql(p: str) -> str:
     parts = ["CAST(VendorID AS VARCHAR)", f"strftime({p}_pickup_datetime, '%Y-%m-%d %H:%M:%S')",
              f"strftime({p}_dropoff_datetime, '%Y-%m-%d %H:%M:%S')", "CAST(PULocationID AS VARCHAR)",
              "CAST(DOLocationID AS VARCHAR)", _plain("fare_amount"), _plain("trip_distance")]
@@ -151,7 +166,7 @@ def _fingerprint(p: str) -> str:
 
 
 MONTHLY_MERGE_LOAD_SQL = f"""
-SELECT {_fingerprint('tpep')} AS unique_row_id, regexp_extract(source_url, '[^/]*$') AS filename,
+SELECT {fingerprint_sql('tpep')} AS unique_row_id, regexp_extract(source_url, '[^/]*$') AS filename,
   CAST(VendorID AS VARCHAR) AS VendorID, tpep_pickup_datetime AS pickup_datetime,
   tpep_dropoff_datetime AS dropoff_datetime, CAST(PULocationID AS VARCHAR) AS PULocationID,
   CAST(DOLocationID AS VARCHAR) AS DOLocationID, fare_amount, trip_distance, total_amount
@@ -161,10 +176,10 @@ FROM yellow_trips WHERE suffix(source_url, '_tripdata_2019-03.parquet')
 MONTHLY_MERGE_BACKFILL_SQL = f"""
 WITH rows AS (
   SELECT 'yellow' AS service, regexp_extract(source_url, '_tripdata_([0-9-]+)\\.parquet$', 1) AS ym,
-    {_fingerprint('tpep')} AS fp FROM yellow_trips
+    {fingerprint_sql('tpep')} AS fp FROM yellow_trips
   UNION ALL
   SELECT 'green', regexp_extract(source_url, '_tripdata_([0-9-]+)\\.parquet$', 1),
-    {_fingerprint('lpep')} FROM green_trips
+    {fingerprint_sql('lpep')} FROM green_trips
 ), scoped AS (SELECT * FROM rows WHERE ym BETWEEN '2019-01' AND '2020-12'),
 firsts AS (SELECT service, fp, min(ym) AS first_ym FROM scoped GROUP BY 1, 2),
 ins AS (SELECT s.service, s.ym, count(*) AS n FROM scoped s JOIN firsts f
