@@ -68,6 +68,20 @@ def test_threshold_count_stops_when_idle(spark, mid_dir):
     assert_matches(live, jobs.THRESHOLD_COUNT_SQL, mid_dir)
 
 
+def test_slow_batches_are_not_idle_time(spark, scratch_dir):
+    import time
+    spark.range(30).repartition(3).write.parquet(f"{scratch_dir}/log")
+    seen = []
+
+    def slowly(batch, batch_id):
+        time.sleep(3)
+        seen.append(batch.count())
+
+    numbers = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/log")
+    jobs.run_until_idle(numbers.writeStream.foreachBatch(slowly), f"{scratch_dir}/checkpoint", idle_seconds=1.0)
+    assert len(seen) == 3 and sum(seen) == 30
+
+
 def test_state_store_sessions_match_expected_sql(spark, mid_dir):
     assert_matches(jobs.session_counts_in_state_store(spark, mid_dir), jobs.SESSION_COUNT_SQL, mid_dir)
 
