@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import corpus_pipeline
 from tripline.llm import byte_pairs
+from tripline.llm.numbering import numbered_as_stored
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, small_dir):
@@ -40,3 +43,14 @@ def test_odd_documents_pass_through(spark):
             stage(spark, table, "").collect()
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(str(row["doc_id"]) for row in kept.collect()) == ["4", "4", "None"]
+
+
+def test_tokens_keep_the_order_of_the_mix(spark, small_dir, scratch_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    corpus_pipeline.interleave_sources(spark, docs, small_dir).write.parquet(f"{scratch_dir}/mix")
+    mix = spark.read.parquet(f"{scratch_dir}/mix")
+    corpus_pipeline.encode(spark, mix, small_dir).write.parquet(f"{scratch_dir}/tokens")
+    tokens = spark.read.parquet(f"{scratch_dir}/tokens")
+    orders = [numbered_as_stored(table, "n").orderBy("n").select("doc_id", "source").collect() for table in (mix, tokens)]
+    places = corpus_pipeline.mixing.mixed(docs).orderBy("slot", "offset").collect()
+    assert orders[0] == orders[1] and [row["source"] for row in orders[1]] == [row["source"] for row in places]
