@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tripline.llm import byte_pairs
 from tripline.llm.numbering import numbered_as_stored
@@ -54,3 +56,12 @@ def test_tokens_keep_the_order_of_the_mix(spark, small_dir, scratch_dir):
     orders = [numbered_as_stored(table, "n").orderBy("n").select("doc_id", "source").collect() for table in (mix, tokens)]
     places = corpus_pipeline.mixing.mixed(docs).orderBy("slot", "offset").collect()
     assert orders[0] == orders[1] and [row["source"] for row in orders[1]] == [row["source"] for row in places]
+
+
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    # Made-up texts: ten without an ID and ten that share one, each twice.
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(20)]
+    docs = spark.createDataFrame([(None if i < 10 else 7, text, "en", "s", 1) for i, text in enumerate(texts)] * 2, DOCUMENT)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(row["text"] for row in kept.collect()) == sorted(texts)
