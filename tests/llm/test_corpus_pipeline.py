@@ -65,3 +65,14 @@ def test_different_texts_stay_without_an_id_of_their_own(spark):
     docs = spark.createDataFrame([(None if i < 10 else 7, text, "en", "s", 1) for i, text in enumerate(texts)] * 2, DOCUMENT)
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert sorted(row["text"] for row in kept.collect()) == sorted(texts)
+
+
+def test_unknown_languages_and_gibberish_go(spark, small_dir):
+    # Finnish, Polish, and made-up gibberish.
+    unknown = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "qwxz jkvq zzxq wvkj pqzx", "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz  ", k=500))]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    more = spark.createDataFrame([(-1 - i, text, None, "s", len(text)) for i, text in enumerate(unknown)], DOCUMENT)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.select(more.columns).union(more), small_dir)
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == docs.where("text rlike '\\\\p{L}'").count()

@@ -97,18 +97,33 @@ class Duels:
 
 @dataclass
 class LanguageModel:
-    """Family machines, and language machines for each family."""
+    """Family machines, and language machines for each family.
+
+    ``usage`` has a row for each language: the share of its documents that each trigram bucket occurs in.
+    """
 
     families: Duels
     languages: dict[str, Duels]
+    usage: np.ndarray
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> LanguageModel:
         rows = _with_constant(rows)
+        usage = np.array([(rows[labels == label, :-1] > 0).mean(axis=0) for label in sorted(set(labels.tolist()))])
         families = np.array([_FAMILY_OF.get(label, label) for label in labels.tolist()])
         return cls(Duels.fit(rows, families),
                    {family: Duels.fit(rows[families == family], labels[families == family])
-                    for family in set(families.tolist())})
+                    for family in set(families.tolist())}, usage)
+
+    def familiarity(self, text: str | None) -> float:
+        """How usual the text's trigrams are in the known language that has most of them, from 0 to 1.
+
+        The confidence of :meth:`predict` only compares known languages with each other; this tells
+        whether the text is in any of them. 0 for NULL, texts without letters, or an unfitted model.
+        """
+        if not text or not self.languages or not _LETTER.search(text):
+            return 0.0
+        return float((self.usage @ features(text) ** 2).max())
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for NULL, texts without letters, or an unfitted model."""
@@ -138,7 +153,7 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
                            F.col(language_column).alias("language")).where("language is not null")
     sizes = {row["language"]: row["count"] for row in rows.groupBy("language").count().collect()}
     if not sizes:
-        return LanguageModel(Duels([], np.zeros((0, BUCKETS + 1))), {})
+        return LanguageModel(Duels([], np.zeros((0, BUCKETS + 1))), {}, np.zeros((0, BUCKETS)))
     share = sample_rows / len(sizes)
     wanted = F.coalesce(*[F.when(F.col("language") == language, F.lit(min(1.0, share / size)))
                           for language, size in sizes.items()])
@@ -152,7 +167,7 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
               .select("id", "language", packed("text").alias("features")).toPandas()
               .sort_values(["language", "id"]))
     if sample.empty:
-        return LanguageModel(Duels([], np.zeros((0, BUCKETS + 1))), {})
+        return LanguageModel(Duels([], np.zeros((0, BUCKETS + 1))), {}, np.zeros((0, BUCKETS)))
     matrix = np.frombuffer(b"".join(sample["features"]), dtype=np.float16).reshape(len(sample), BUCKETS)
     return LanguageModel.fit(matrix, sample["language"].to_numpy(dtype=object).astype(str))
 
@@ -170,6 +185,16 @@ def predicted_language(model: LanguageModel, text: Column | str) -> Column:
     return predict(text)
 
 
+def familiarity(model: LanguageModel, text: Column | str) -> Column:
+    """How much a text column's values look like any known language (0 to 1)."""
+
+    @F.arrow_udf("double")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([model.familiarity(text.as_py()) for text in texts], pa.float64())
+
+    return measure(text)
+
+
 def is_held_out(id_column: str = "doc_id") -> Column:
     """A third of all IDs, by checksum, that models never learn from; a NULL ID isn't held out."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
