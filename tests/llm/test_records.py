@@ -52,6 +52,18 @@ def test_mix_meets_all_deadlines_and_keeps_all_rows(spark):
         mixing.mixed(rows, {"hot": 1.0})
 
 
+def test_mix_keeps_to_the_weights_asked_for_over_a_long_schedule(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 500)
+    weights = {"large": 0.3333} | {f"s{i:02}": 0.6666 / 19 for i in range(19)} | {"tiny": 0.0001}
+    rows = spark.range(60000).selectExpr(
+        "id as doc_id", "case when id % 3 = 0 then 'large' when id % 1000 = 1 then 'tiny' else concat('s', lpad(id % 19, 2, '0')) end as source")
+    slots = {row["slot"]: row["source"] for row in mixing.mixed(rows, weights, block_rows=4).select("slot", "source").distinct().collect()}
+    taken: Counter = Counter()
+    for slot in range(10000):
+        taken[slots[slot]] += 1
+        assert all(abs(taken[name] - weight * (slot + 1)) < 1 + 1e-9 for name, weight in weights.items())
+
+
 # Made-up turns: plain ones, forged marks, backslashes, NULLs and a repeated row.
 TURNS = [
     (1, 0, "system", "Be brief."), *[(1, i, ("assistant", "user")[i % 2], f"turn {i} " + "word " * 30) for i in range(1, 12)],
