@@ -83,6 +83,19 @@ def test_ordinary_texts_have_no_disguised_finds():
         assert personal_data.personal_spans(text) == []
 
 
+def test_check_for_disguises_loses_no_finds(monkeypatch):
+    # Made-up numbers and addresses.
+    pieces = ["plus", "+", "one", "Two", "zero", "4111 1111 1111 111", "49 170 1234567", "10.0.0", "7", "bob", "@", "x.org",
+              "at", "dot", "[at]", "(dot)", "org", "none", "word", "fıve"]
+    draw = random.Random(5)
+    texts = ["plus 49 170 1234567", "card 4111 1111 1111 111 one", "one.2.3.4"] + [
+        "".join(draw.choice(pieces) + draw.choice([" ", " ", "  ", "-", ".", " (", ") ", ""]) for _ in range(8)) for _ in range(20000)]
+    found = [personal_data.personal_spans(text) for text in texts]
+    assert all(found[:3])
+    monkeypatch.setattr(personal_data, "_may_be_disguised", lambda text: True)
+    assert found == [personal_data.personal_spans(text) for text in texts]
+
+
 def test_redaction_joins_overlapping_finds(spark, odd_documents):
     assert personal_data.redacted("a jo@x.org, +49 30 1234567.") == "a <email>, <phone>."
     rows = odd_documents.select("text", personal_data.redact_personal_data("text").alias("out"),

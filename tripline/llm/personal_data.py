@@ -31,12 +31,12 @@ _DIGIT_PART = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic and Greek letters that look like Latin ones.
+# Cyrillic, Greek and Turkish letters that look like Latin ones.
 LOOK_ALIKES = {
     "а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "ӏ": "l", "о": "o",
     "р": "p", "ѕ": "s", "у": "y", "х": "x", "А": "A", "В": "B", "С": "C", "Е": "E", "Н": "H",
     "І": "I", "Ј": "J", "К": "K", "М": "M", "О": "O", "Р": "P", "Ѕ": "S", "Т": "T", "Х": "X",
-    "α": "a", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
+    "ı": "i", "İ": "I", "α": "a", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
 }
 SPELLED_DIGITS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
@@ -58,8 +58,9 @@ _DISGUISES = re.compile(
 
 _DOT_WORD = re.compile(r"dot(?<![a-z0-9]dot)(?![a-z0-9])")
 _BRACKETED_AT = re.compile(r"at[ ]{0,2}[\])}>]")
-# The shortest number looked for has four digits (an IP address); all but the first follow a gap.
-_SPELLED_NUMBER = re.compile(rf"[ -]{_DIGIT_WORD}[ -]{{1,2}}{_DIGIT_WORD}\b")
+# A spelled digit matters only next to another digit, at most a number's own separators away.
+_SPELLED_IN_NUMBER = re.compile(rf"{_DIGIT_WORD}[ ().-]+(?:[0-9]|{_DIGIT_WORD})|[0-9][ ().-]+{_DIGIT_WORD}"
+                                rf"|plus[ ]{{1,2}}(?:[0-9]|{_DIGIT_WORD})")
 # The one look-alike among the characters of Western European texts.
 _HARD_SPACE = chr(0xA0)
 
@@ -175,7 +176,7 @@ def _may_be_disguised(text: str) -> bool:
     """Whether the transducers could uncover anything; cheap, as few texts hold disguises."""
     lower = text.lower()
     return bool(_DOT_WORD.search(lower) or _BRACKETED_AT.search(lower)
-                or _SPELLED_NUMBER.search(lower)
+                or _SPELLED_IN_NUMBER.search(lower)
                 or any(hidden in lower for hidden in _INVISIBLE))
 
 
