@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 SHARE_WORDS = 1 << 20
 SLICE_BYTES = 1 << 22
 # Words of the corpus for each range of prefixes, and documents from which borders are drawn.
-RANGE_WORDS = 1 << 22
+RANGE_WORDS = 1 << 21
 SAMPLE_ROWS = 2000
 SAMPLE_WORDS = 1 << 10
 
