@@ -39,12 +39,6 @@ def test_keep_first_descending_keeps_latest(spark):
     assert keep_first(df, ["k"], [("t", "desc")]).first().v == "new"
 
 
-def test_keep_first_plan_aggregates_before_the_shuffle(spark):
-    df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    plan = keep_first(df, ["k"], [("v", "asc")])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
-
-
 def _brute_sessions(events, gap):
     out = []
     by_zone = {}

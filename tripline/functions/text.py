@@ -18,9 +18,10 @@ def plain_number_text(col: Column | str) -> Column:
     """Plain decimal text of a number, all its digits and no exponent (10.0 -> '10', 1e-11 -> '0.00000000001').
 
     Spark prints the shortest text that identifies a double. Where that has an exponent, the decimal
-    point is moved in the text, so different numbers never get the same text.
+    point is moved in the text, so different numbers never get the same text. Zero has no sign.
     """
-    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    number = F.col(col) if isinstance(col, str) else col
+    text = F.when(number == 0, "0").otherwise(number.cast("string"))
     sign, whole, fraction, exponent = (
         F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$", i) for i in range(1, 5))
     shift = F.coalesce(exponent.try_cast("int"), F.lit(0))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline import session
 from tripline.operators.load import write_replace
+from tripline.sources.file_store import folder_file_store
 from tripline.sources.ingest import (convert_months, ingest_monthly_range, page_records,
                                      pages_before_first_empty, scan_skip_broken,
                                      table_file_store)
@@ -28,6 +30,33 @@ def monthly_range_ingest(spark: SparkSession, data_dir: str,
     return status
 
 
+LANDED_COLUMNS = [
+    ("taxi_type", "string"), ("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("lpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("lpep_dropoff_datetime", "timestamp_ntz"), ("PULocationID", "int"), ("DOLocationID", "int"),
+    ("payment_type", "int"), ("passenger_count", "int"), ("trip_distance", "double"),
+    ("fare_amount", "double"), ("total_amount", "double"), ("Airport_fee", "double"),
+    ("cbd_congestion_fee", "double"), ("source_url", "string"), ("extracted_at", "timestamp"),
+]
+_STAMPED = ("taxi_type", "source_url", "extracted_at")
+
+
+def land_listed_files(spark: SparkSession, listing: DataFrame, store_folder: str, landed_path: str,
+                      services: tuple[str, ...] = ("yellow", "green"),
+                      start: str = "2019-01-01", end: str = "2021-01-01") -> DataFrame:
+    """Append the trips of all listed monthly files to the raw table at ``landed_path``; return them.
+
+    Files are taken for months from that of ``start`` whose first day lies before ``end``. Those absent
+    from the store are skipped, unlisted ones aren't read, and one listed twice is read once. Columns that
+    a file or service lacks are NULL.
+    """
+    session.prepare(spark)
+    expected = [column for column in LANDED_COLUMNS if column[0] not in _STAMPED]
+    stores = {service: folder_file_store(spark, store_folder, service, expected) for service in services}
+    _, landed = ingest_monthly_range(spark, listing, stores, start, end, landed_path)
+    return landed.select(*[F.col(name).cast(kind).alias(name) for name, kind in LANDED_COLUMNS])
+
+
 def resumable_ingest(spark: SparkSession, data_dir: str, first: str = "2019-01",
                      last: str = "2020-12",
                      done: tuple[str, ...] = ("2019-01", "2019-02", "2019-03", "2019-04",

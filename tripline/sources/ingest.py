@@ -67,14 +67,14 @@ def ingest_monthly_range(spark: SparkSession, listing: DataFrame,
     """Land every listed file of the services and months as one raw table.
 
     Returns ``(status, landed)``: one status row per (service, year_month) with
-    'loaded' or 'missing' and the landed row count, and the landed rows
+    'loaded' or 'missing' and the rows landed from all its files, and the landed rows
     (union by name, stamped with taxi_type, source_url and one extraction time
     for the whole run). When ``landed_path`` is given the rows are appended
     there and the status counts are taken from what was written.
     """
     services = list(stores)
     matched = match_listing(manifest(spark, services, start, end), listing)
-    run_time = extracted_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    run_time = extracted_at or dt.datetime.now(dt.timezone.utc)
     parts = []
     for service, store in stores.items():
         urls = matched.where((F.col("service") == service) & F.col("url").isNotNull())
@@ -88,13 +88,15 @@ def ingest_monthly_range(spark: SparkSession, listing: DataFrame,
         landed = landed.unionByName(p, allowMissingColumns=True)
     if landed_path:
         landed.write.mode("append").parquet(landed_path)
-        stored = spark.read.parquet(landed_path)
+        stored = spark.read.schema(landed.schema).parquet(landed_path)
         landed = stored.where(F.col("extracted_at") == F.lit(run_time).cast("timestamp"))
-    counts = landed.groupBy(F.col("source_url").alias("url")).agg(F.count(F.lit(1)).alias("rows"))
-    status = (matched.join(counts, "url", "left").select(
-        "service", "year_month",
-        F.when(F.col("url").isNotNull(), "loaded").otherwise("missing").alias("status"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    counts = landed.groupBy(F.col("taxi_type").alias("service"), F.col("source_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    # A month may have several files, and a file may be listed more than once.
+    status = (matched.select("service", "year_month", "url").distinct().join(counts, ["service", "url"], "left")
+              .groupBy("service", "year_month")
+              .agg(F.when(F.count("url") > 0, "loaded").otherwise("missing").alias("status"),
+                   F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows")))
     return status, landed
 
 
