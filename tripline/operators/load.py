@@ -143,28 +143,6 @@ def rewrite_partitions(spark: SparkSession, target_path: str, partition_col: str
     swap_partitions(spark, staging_path, target_path, partition_col, emptied, content.schema)
 
 
-def refresh_window(spark: SparkSession, target_path: str, fresh: DataFrame, ts_col: str,
-                   start, end, partition_col: str, partitions: Sequence, staging_path: str,
-                   spread: str | None = None) -> None:
-    """Delete the target's rows with ``start <= ts_col < end`` and insert ``fresh``.
-
-    ``partitions`` are the partition values the window overlaps; only those are
-    rewritten, as the target's rows outside the window plus the fresh rows. A
-    window with no fresh rows leaves its rows deleted; a rerun rewrites the same
-    content.
-    """
-    window = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
-    fresh_in = fresh.where(window)
-    if not path_exists(spark, target_path):
-        # Nothing to keep: the first load writes the window straight into place.
-        write_replace(fresh_in, target_path, [partition_col], spread)
-        return
-    old = spark.read.parquet(target_path).where(F.col(partition_col).isin(list(partitions)))
-    content = old.where(~window | F.col(ts_col).isNull()).unionByName(fresh_in)
-    rewrite_partitions(spark, target_path, partition_col, content.select(*fresh.columns),
-                       partitions, staging_path, spread)
-
-
 def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],
                   partition_col: str, staging_path: str,
                   partition_follows_key: bool = False, spread: str | None = None) -> None:
@@ -193,10 +171,3 @@ def upsert_by_key(spark: SparkSession, target_path: str, batch: DataFrame, keys:
     added = [c for c in batch.columns if c not in target.columns]
     content = kept.unionByName(batch, allowMissingColumns=True).select(*target.columns, *added)
     rewrite_partitions(spark, target_path, partition_col, content, affected, staging_path, spread)
-
-
-def delete_insert_by_key(spark: SparkSession, target_path: str, batch: DataFrame,
-                         keys: Sequence[str], partition_col: str, staging_path: str) -> None:
-    """Replace every target row whose key occurs in the batch with the batch rows."""
-    upsert_by_key(spark, target_path, batch, keys, partition_col, staging_path,
-                  spread=keys[0])

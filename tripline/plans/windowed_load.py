@@ -14,14 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripline import session
 from tripline.functions.keys import skip_null_key
 from tripline.functions.text import decimal_text, time_text
 from tripline.operators import quality as q
+from tripline.operators.catalog_table import CatalogTable
 from tripline.operators.dedup import keep_first
-from tripline.operators.load import path_exists, refresh_window
 from tripline.sources.tables import read_table
 
 DEFAULT_START, DEFAULT_END = "2019-01-01", "2021-01-01"
@@ -168,58 +167,46 @@ def seed_checks(seed: DataFrame) -> DataFrame:
 
 
 class WindowedStore:
-    """Locations of the windowed load's tables under one folder."""
+    """The windowed load's tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.staging = f"{folder}/staging_trips"
-        self.report = f"{folder}/trips_report"
+        self.staging = CatalogTable(spark, f"{folder}/staging_trips", "pickup_month")
+        self.report = CatalogTable(spark, f"{folder}/trips_report", "trip_month")
         self.checks = f"{folder}/check_results"
-        self._staging_runs = 0
-        self._schemas: dict[str, StructType] = {}
-
-    def scratch(self, name: str) -> str:
-        self._staging_runs += 1
-        return f"{self.folder}/_staged/{name}-{self._staging_runs}"
 
     def refresh_staging(self, staged: DataFrame, start: str, end: str) -> DataFrame:
-        """Replace the window's rows in the staging table, then run its checks."""
+        """Replace the window's rows in the staging table, then check the months they lie in.
+
+        A trip's ID holds its pickup time, so repeats can't lie in different months.
+        """
+        months = months_overlapping(start, end)
         fresh = staged.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
-        self._schemas[self.staging] = fresh.schema
-        refresh_window(self.spark, self.staging, fresh, "pickup_datetime",
-                       F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
-                       "pickup_month", months_overlapping(start, end), self.scratch("staging"),
-                       spread="trip_id")
-        results = q.with_status(staging_checks(self.staging_table()))
+        self.staging.refresh_window(fresh, "pickup_datetime", F.lit(start).cast("timestamp_ntz"),
+                                    F.lit(end).cast("timestamp_ntz"), months)
+        results = q.with_status(staging_checks(self.staging.rows(months)))
         results.write.mode("append").parquet(self.checks)
         return results
 
     def refresh_report(self, start: str, end: str) -> DataFrame:
         """Replace the window's days in the report from the stored staging rows."""
         _require_days(start, end)
-        report = daily_report(self.staging_table(), start, end).withColumn(
+        months = months_overlapping(start, end)
+        report = daily_report(self.staging.rows(months), start, end).withColumn(
             "trip_month", F.date_format("trip_date", "yyyy-MM"))
-        self._schemas[self.report] = report.schema
-        refresh_window(self.spark, self.report, report, "trip_date",
-                       F.lit(start[:10]).cast("date"), F.lit(end[:10]).cast("date"),
-                       "trip_month", months_overlapping(start, end), self.scratch("report"))
-        results = q.with_status(report_checks(self.report_table()))
+        self.report.refresh_window(report, "trip_date", F.lit(start[:10]).cast("date"), F.lit(end[:10]).cast("date"), months)
+        results = q.with_status(report_checks(self.report.rows(months)))
         results.write.mode("append").parquet(self.checks)
         return results
 
-    def _stored(self, path: str) -> DataFrame:
-        """A stored table; one whose windows were all empty has no files, so its schema is given."""
-        schema = self._schemas.get(path)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-
     def staging_table(self) -> DataFrame:
-        return self._stored(self.staging).select(*STAGING_COLUMNS)
+        return self.staging.rows().select(*STAGING_COLUMNS)
 
     def report_table(self) -> DataFrame:
-        if self.report not in self._schemas and not path_exists(self.spark, self.report):
+        if not self.report.exists():
             return daily_report(self.staging_table(), "1900-01-01", "1900-01-01")
-        return self._stored(self.report).select(*REPORT_COLUMNS)
+        return self.report.rows().select(*REPORT_COLUMNS)
 
 
 def _store(spark: SparkSession, root: str | None) -> WindowedStore:
@@ -284,15 +271,13 @@ def delete_insert_zones(spark: SparkSession, data_dir: str, root: str | None = N
     for December 2020. A zone in the batch loses all its earlier rows, whatever
     their date, and gets the batch rows instead.
     """
-    from tripline.operators.load import delete_insert_by_key
     session.prepare(spark)
     store = _store(spark, root)
     store.refresh_staging(staged_window(spark, data_dir, DEFAULT_START, DEFAULT_END),
                           DEFAULT_START, DEFAULT_END)
     batch = staged_window(spark, data_dir, "2020-12-01", "2021-01-01").withColumn(
         "pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
-    delete_insert_by_key(spark, store.staging, batch, ["pickup_location_id"], "pickup_month",
-                         store.scratch("delete_insert"))
+    store.staging.delete_insert(batch, "pickup_location_id")
     return store.staging_table().select("trip_id", "pickup_location_id", "pickup_datetime",
                                         "total_amount")
 
