@@ -57,6 +57,17 @@ def test_few_or_no_vectors(vector_table):
     assert embedding_dedup.near_duplicate_vectors(nothing).count() == 0
 
 
+@pytest.mark.parametrize("count", [2, 12, 21, 300])
+def test_all_candidates_are_found_if_there_are_few(monkeypatch, spark, count):
+    """Opposite vectors lie in different leaves of every tree."""
+    monkeypatch.setattr(neighbours, "ROWS_PER_LEAF", 10)
+    draw = np.random.default_rng(count).standard_normal((count, 8)) * 1e-9
+    rows = np.vstack([draw[:1], -draw[:1], draw[2:]])
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert [row["count"] for row in found] == [min(count - 1, 20)] * count
+
+
 def test_links_and_groups_equal_brute_force(monkeypatch, vector_table, made_vectors):
     monkeypatch.setattr(embedding_dedup, "ROWS_PER_LEAF", 50)
     monkeypatch.setattr(embedding_dedup, "ROWS_PER_PART", 40)

@@ -14,9 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Expected number of vectors that thresholds are fitted on, and the most levels that supports.
+# Thresholds are fitted on so many vectors at least, and on so many for each leaf. The driver holds them, so
+# trees have no more levels than these; beyond about 26 million vectors leaves grow with the table.
 SAMPLE_ROWS = 10_000
-MOST_LEVELS = 10
+SAMPLE_ROWS_PER_LEAF = 8
+MOST_LEVELS = 14
 
 
 def usable(vector: Column | str) -> Column:
@@ -102,16 +104,18 @@ def fit_forest(vectors: DataFrame, trees: int, rows_per_leaf: int, column: str =
                key: str = "vec_id", seed: int = 0) -> Forest | None:
     """A forest whose leaves hold about ``rows_per_leaf`` of ``vectors``; None if there are none.
 
-    The trees are fitted on about ``SAMPLE_ROWS`` vectors, chosen by a hash of their ID. All usable
-    vectors must have the same length.
+    The trees are fitted on a bounded sample, chosen by a hash of the ID, or of the vector where there is
+    none. All usable vectors must have the same length.
     """
     total = vectors.count()
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
-    sample = vectors.where(draw <= SAMPLE_ROWS / max(total, 1)).select(key, column).toPandas()
+    levels = int(np.clip(np.ceil(np.log2(max(total / rows_per_leaf, 1))), 1, MOST_LEVELS))
+    wanted = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_LEAF << levels)
+    drawn_by = F.when(F.col(key).isNull(), F.xxhash64(column)).otherwise(F.xxhash64(key))
+    draw = F.pmod(drawn_by, F.lit(1 << 30)) / float(1 << 30)
+    sample = vectors.where(draw <= wanted / max(total, 1)).select(key, column).toPandas()
     if sample.empty:
         sample = vectors.select(key, column).limit(1).toPandas()
     if sample.empty:
         return None
-    levels = int(np.clip(np.ceil(np.log2(max(total / rows_per_leaf, 1))), 1, MOST_LEVELS))
     rows = np.stack(sample.sort_values(key)[column].to_numpy()).astype(np.float64)
     return Forest.fit(rows / np.linalg.norm(rows, axis=1, keepdims=True), trees, levels, seed)
