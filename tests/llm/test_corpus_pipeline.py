@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tripline.llm import byte_pairs
 from tripline.llm.numbering import numbered_as_stored
@@ -76,3 +79,24 @@ def test_unknown_languages_and_gibberish_go(spark, small_dir):
     more = spark.createDataFrame([(-1 - i, text, None, "s", len(text)) for i, text in enumerate(unknown)], DOCUMENT)
     kept = corpus_pipeline.keep_known_languages(spark, docs.select(more.columns).union(more), small_dir)
     assert kept.where("doc_id < 0").count() == 0 and kept.count() == docs.where("text rlike '\\\\p{L}'").count()
+
+
+@pytest.mark.parametrize("words", [10, 20])
+def test_short_texts_stay(spark, mid_dir, words):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn(
+        "text", F.array_join(F.slice(F.split("text", " "), 1, words), " ")).where("text rlike '\\\\p{L}'").cache()
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == docs.count()
+
+
+def test_texts_stay_where_none_is_labelled(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == docs.where("text rlike '\\\\p{L}'").count()
+
+
+def test_columns_named_like_the_stages_own_keep_their_values(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr(
+        "*", "'mine' as _key", "'mine' as kept_key", "'mine' as placed_key", "'mine' as place_in_mix")
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.interleave_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert kept.select("_key", "kept_key", "placed_key", "place_in_mix").distinct().collect() == [("mine",) * 4]

@@ -205,3 +205,18 @@ def test_languages_of_odd_rows(spark, odd_documents):
         assert language == ("en" if letters else "und") and 0 <= score <= 1
     assert language_id.fit_language_model(odd_documents.limit(0)).predict("some text") == ("und", 0.0)
     assert hashlib.md5(language_id.features("a b")).digest() == hashlib.md5(language_id.features("A, b!")).digest()
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "a" + "\n" * 300_000 + "b c" + " " * 20_000, "\u2003" * 50_000 + "x", "x" * 1_000_000])
+def test_very_long_runs_are_encoded_like_the_library_does(text):
+    plain = PlainTokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = byte_pairs.Tokenizer(byte_pairs.read_vocabulary())
+    assert tokenizer.encode(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text, masked", [
+    ("write to jo[dot]smith@example.com now", "write to <email> now"),
+    ("write to bob@mail.example dot com now", "write to <email> now"),
+    ("write to bob@mail.example now", "write to <email> now")])
+def test_half_disguised_addresses_are_masked_whole(text, masked):
+    assert personal_data.redacted(text) == masked

@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import xxhash
 from pyspark import Broadcast
@@ -26,6 +27,8 @@ from tripline.sources.tables import read_table
 
 # How the vocabulary's texts are split into words before pairs are merged.
 WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# The pattern fails on very long runs of white space, which are taken apart from the rest.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -103,9 +106,20 @@ class Tokenizer:
 
     def encode_plainly(self, text: bytes) -> np.ndarray:
         self.encoded_bytes += len(text)
-        special = "all" if END_OF_TEXT.encode() in text else set()
-        return self._encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special=special,
-                                              disallowed_special=()).astype(np.int32)
+        source, parts, start = text.decode("utf-8", "replace"), [], 0
+        if len(text) >= 10_000:
+            for run in LONG_SPACE.finditer(source):
+                # White space is one word, but for its last character where another word follows.
+                end = run.end() - (run.end() < len(source))
+                parts += (self._encode_words(source[start:run.start()]),
+                          np.array(self._encoding._encode_single_piece(source[run.start():end]), dtype=np.int32))
+                start = end
+        rest = self._encode_words(source[start:])
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    def _encode_words(self, text: str) -> np.ndarray:
+        special = "all" if END_OF_TEXT in text else set()
+        return self._encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=()).astype(np.int32)
 
     def _chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a chunk and where each ends, from the store if it was seen before."""

@@ -6,7 +6,9 @@ are fitted on a bounded sample of labelled documents; predictions read whole tex
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -33,12 +35,18 @@ _LETTER = regex.compile(r"\p{L}")
 _COUNTED_AT_ONCE = 1 << 20
 # Turns a margin into a confidence: a text on the margin of its class gets about 0.95.
 _STEEPNESS = 3.0
+# Share of trigrams that no text of the sample has, and the variance of mean log-likelihoods between long texts.
+_UNSEEN = 0.02
+_BETWEEN_TEXTS = 0.05
+
+
+def _words(text: str) -> bytes:
+    return b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(_WORDS_ONLY).split()) + b" "
 
 
 def features(text: str) -> np.ndarray:
     """Square roots of hashed byte-trigram counts over the whole text, scaled to length one."""
-    data = b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(_WORDS_ONLY).split()) + b" "
-    codes = np.frombuffer(data, dtype=np.uint8)
+    codes = np.frombuffer(_words(text), dtype=np.uint8)
     counts = np.zeros(BUCKETS)
     for start in range(0, max(0, len(codes) - 2), _COUNTED_AT_ONCE):
         part = codes[start:start + _COUNTED_AT_ONCE + 2].astype(np.uint32)
@@ -99,7 +107,7 @@ class Duels:
 class LanguageModel:
     """Family machines, and language machines for each family.
 
-    ``usage`` has a row for each language: the share of its documents that each trigram bucket occurs in.
+    ``usage`` has a row for each language: the share of each trigram bucket in its documents.
     """
 
     families: Duels
@@ -109,21 +117,35 @@ class LanguageModel:
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> LanguageModel:
         rows = _with_constant(rows)
-        usage = np.array([(rows[labels == label, :-1] > 0).mean(axis=0) for label in sorted(set(labels.tolist()))])
+        usage = np.array([(rows[labels == label, :-1] ** 2).mean(axis=0) for label in sorted(set(labels.tolist()))])
         families = np.array([_FAMILY_OF.get(label, label) for label in labels.tolist()])
         return cls(Duels.fit(rows, families),
                    {family: Duels.fit(rows[families == family], labels[families == family])
                     for family in set(families.tolist())}, usage)
 
+    @cached_property
+    def _surprise(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-likelihood of each bucket in each language, its mean there, and its variance."""
+        logs = np.log(self.usage * (1 - _UNSEEN) + _UNSEEN / BUCKETS)
+        means = (self.usage * logs).sum(axis=1)
+        return logs, means, (self.usage * logs ** 2).sum(axis=1) - means ** 2
+
     def familiarity(self, text: str | None) -> float:
-        """How usual the text's trigrams are in the known language that has most of them, from 0 to 1.
+        """How likely the text's trigrams are in the known language that suits them best.
 
-        The confidence of :meth:`predict` only compares known languages with each other; this tells
-        whether the text is in any of them. 0 for NULL, texts without letters, or an unfitted model.
+        Counted in standard deviations from what texts of that length have: about 0 for a text in a known
+        language, however short, and far below for others. The confidence of :meth:`predict` only compares
+        known languages with each other. Minus infinity for NULL and texts without letters; 0 for all
+        others where no language is known.
         """
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not _LETTER.search(text):
+            return -math.inf
+        if not self.languages:
             return 0.0
-        return float((self.usage @ features(text) ** 2).max())
+        logs, means, variances = self._surprise
+        # Neighbouring trigrams share letters, so three of them tell as much as one.
+        spread = np.sqrt(3 * variances / max(1, len(_words(text)) - 2) + _BETWEEN_TEXTS)
+        return float(((logs @ features(text) ** 2 - means) / spread).max())
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for NULL, texts without letters, or an unfitted model."""
@@ -146,7 +168,7 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
                        language_column: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on about ``sample_rows`` rows of ``labelled``, shared out evenly among its languages.
 
-    Rows are chosen by a hash of their ID. Rows without a language or without letters are left out;
+    Rows are chosen by a hash of their ID, or of their text where they have none. Rows without a language or without letters are left out;
     no labelled rows give a model that predicts ``und``.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
@@ -157,7 +179,8 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
     share = sample_rows / len(sizes)
     wanted = F.coalesce(*[F.when(F.col("language") == language, F.lit(min(1.0, share / size)))
                           for language, size in sizes.items()])
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    drawn_by = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    draw = F.pmod(drawn_by, F.lit(1 << 30)) / float(1 << 30)
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
@@ -186,7 +209,7 @@ def predicted_language(model: LanguageModel, text: Column | str) -> Column:
 
 
 def familiarity(model: LanguageModel, text: Column | str) -> Column:
-    """How much a text column's values look like any known language (0 to 1)."""
+    """How much a text column's values look like any known language; see :meth:`LanguageModel.familiarity`."""
 
     @F.arrow_udf("double")
     def measure(texts: pa.Array) -> pa.Array:

@@ -183,9 +183,10 @@ def _may_be_disguised(text: str) -> bool:
 def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, disguised) of all personal data, by kind as in ``KINDS``, then start.
 
-    Offsets count code points and ends are exclusive. Disguised finds never overlap a plain find of
-    their kind, and plain finds are the same whether or not disguises are looked for. A disguised
-    address must end in a word, as "at 5 dot 30" is a time.
+    Offsets count code points and ends are exclusive. Plain finds are the same whether or not disguises
+    are looked for. A disguised find that meets plain ones of its kind counts only if it holds them and
+    more, as the whole of a half-disguised address does. A disguised address must end in a word, as
+    "at 5 dot 30" is a time.
     """
     plain = {kind: list(matcher(text)) for kind, matcher in _MATCHERS.items()}
     added: dict[str, list[Span]] = {kind: [] for kind in KINDS}
@@ -197,8 +198,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
                 if kind == "email" and not rewritten.text[found[0]:found[1]].rpartition(".")[2].isalpha():
                     continue
                 start, end = rewritten.source(*found)
-                before = bisect_right(plain[kind], (start, len(text) + 1))
-                if not any(a < end and start < b for a, b in plain[kind][max(0, before - 1):before + 1]):
+                met = [(a, b) for a, b in plain[kind][max(0, bisect_right(plain[kind], (start, 0)) - 1):
+                                                      bisect_right(plain[kind], (end, 0))] if start < b]
+                if all(start <= a and b <= end and (a, b) != (start, end) for a, b in met):
                     added[kind].append((start, end))
     return [(kind, start, end, disguised) for kind in KINDS
             for (start, end), disguised in sorted([(span, False) for span in plain[kind]]
