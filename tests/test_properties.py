@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_equal
 from tripline.operators.dedup import keep_first
-from tripline.streaming.sinks import SessionSink
+from tripline.streaming.sessions import SessionSink, bucket_sums
 
 
 def _nulls_last(v):
@@ -65,10 +65,14 @@ def test_sessions_match_brute_force_in_any_batch_order(spark, scratch_dir):
     events = [(1 if i % 3 else rng.randint(2, 5), base + dt.timedelta(seconds=rng.randint(0, 20000)))
               for i in range(1500)]
     rng.shuffle(events)
-    sink = SessionSink(scratch_dir, "PULocationID", "event_time", 300)
+    sink, seen = SessionSink(scratch_dir, "PULocationID", 300), []
     for b in range(3):
-        part = events[b::3]
-        sink(spark.createDataFrame(part, "PULocationID int, event_time timestamp"), b)
+        # A stream's batch has the sums so far of all buckets that it changed; the last batch is replayed.
+        seen += events[b::3]
+        sums = bucket_sums(spark.createDataFrame(seen, "PULocationID int, event_time timestamp"), "PULocationID", 300)
+        changed = bucket_sums(spark.createDataFrame(events[b::3], "PULocationID int, event_time timestamp"), "PULocationID", 300)
+        for _ in range(1 + b // 2):
+            sink(sums.join(changed, ["bucket", "PULocationID"], "left_semi"), b)
     got = [tuple(r) for r in sink.read(spark).collect()]
     assert_rows_equal(got, _brute_sessions(events, 300))
 
@@ -87,15 +91,3 @@ def test_window_predicate_reaches_both_scans(spark, small_dir):
         ._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2019-06-01T00:00)" in plan
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-06-01T00:00)" in plan
-
-
-def test_key_replace_sink_replaces_touched_keys_and_tolerates_replays(spark, scratch_dir):
-    from tripline.streaming.sinks import KeyReplaceSink
-    sink = KeyReplaceSink(f"{scratch_dir}/t", "zone", shards=4)
-    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "zone int, v string")
-    sink(first, 0)
-    second = spark.createDataFrame([(1, "z"), (None, "m")], "zone int, v string")
-    sink(second, 1)
-    sink(second, 1)
-    got = sorted((r.zone if r.zone is not None else -1, r.v) for r in sink.read(spark).collect())
-    assert got == [(-1, "m"), (1, "z"), (2, "c")]

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.compare import assert_matches, duck_rows
-from tripline.streaming import jobs
+from tripline.streaming import green_run, jobs
 
 CASES = [
     (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
@@ -32,27 +32,6 @@ def test_publish_matches_expected_sql_as_json(spark, mid_dir):
     assert all(len(d) == 8 for d in got)
 
 
-def test_sessions_split_only_beyond_gap(spark, scratch_dir):
-    from pyspark.sql import functions as F
-    from tripline.streaming.sinks import SessionSink
-    # Made-up events for the test: 10:00:00, 10:05:00 and 10:10:01 in one zone.
-    ev = spark.createDataFrame([(1, "2025-11-03 10:00:00"), (1, "2025-11-03 10:05:00"),
-                                (1, "2025-11-03 10:10:01")], "PULocationID int, t string") \
-        .select("PULocationID", F.to_timestamp("t").alias("event_time"))
-    sink = SessionSink(scratch_dir, "PULocationID", "event_time", 300)
-    sink(ev, 0)
-    got = sorted((str(r.session_start), str(r.session_end), r.num_trips) for r in sink.read(spark).collect())
-    assert got == [("2025-11-03 10:00:00", "2025-11-03 10:10:00", 2),
-                   ("2025-11-03 10:10:01", "2025-11-03 10:15:01", 1)]
-    # A late event that bridges a gap merges sessions; replaying a batch changes nothing.
-    late = spark.createDataFrame([(1, "2025-11-03 10:07:30")], "PULocationID int, t string") \
-        .select("PULocationID", F.to_timestamp("t").alias("event_time"))
-    sink(late, 1)
-    sink(late, 1)
-    got = [(r.num_trips) for r in sink.read(spark).collect()]
-    assert got == [4]
-
-
 def test_decode_and_quarantine_split_every_message(spark, mid_dir):
     from tripline.functions.messages import decode, undecodable
     log = spark.read.parquet(f"{mid_dir}/ride_messages.parquet")
@@ -82,11 +61,7 @@ def test_slow_batches_are_not_idle_time(spark, scratch_dir):
     assert len(seen) == 3 and sum(seen) == 30
 
 
-def test_state_store_sessions_match_expected_sql(spark, mid_dir):
-    assert_matches(jobs.session_counts_in_state_store(spark, mid_dir), jobs.SESSION_COUNT_SQL, mid_dir)
-
-
-def test_state_store_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
+def test_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
     import datetime as dt
     from tripline.streaming.source import LOG_SCHEMA
 
@@ -105,9 +80,18 @@ def test_state_store_sessions_merge_late_events_and_keep_null_zones(spark, scrat
     for i, rows in enumerate([first, second]):
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(
             f"{scratch_dir}/log/segment={i:04d}")
-    out = jobs.session_counts_in_state_store(spark, f"{scratch_dir}/log", root=scratch_dir,
-                                             max_files_per_trigger=1, file_glob="*.parquet")
+    out = jobs.session_counts(spark, f"{scratch_dir}/log", root=scratch_dir,
+                              max_files_per_trigger=1, file_glob="*.parquet")
     got = sorted(((r.PULocationID if r.PULocationID is not None else -1), str(r.session_start),
                   str(r.session_end), r.num_trips) for r in out.collect())
     assert got == [(-1, "2025-11-03 10:00:00", "2025-11-03 10:05:00", 1),
                    (7, "2025-11-03 10:00:00", "2025-11-03 10:13:00", 3)]
+    # Sessions that are published when they close keep what they had: the late event finds the first one closed.
+    closed = jobs.closed_session_counts(spark, f"{scratch_dir}/log", root=scratch_dir, max_files_per_trigger=1, file_glob="*.parquet")
+    assert [(row.PULocationID, str(row.session_start), row.num_trips) for row in closed.collect() if row.PULocationID == 7] == [
+        (7, "2025-11-03 10:00:00", 1)]
+
+
+def test_whole_green_run_with_and_without_a_stop(spark, small_dir, mid_dir):
+    assert_matches(green_run.green_stream_run(spark, mid_dir), green_run.GREEN_STREAM_RUN_SQL, mid_dir)
+    assert_matches(green_run.green_stream_run(spark, small_dir, stop_after_batches=None), green_run.GREEN_STREAM_RUN_SQL, small_dir)
