@@ -1,9 +1,11 @@
+import datetime as dt
 import json
 
 import pytest
 
 from tests.compare import assert_matches, duck_rows
 from tripline.streaming import green_run, jobs
+from tripline.streaming.source import LOG_SCHEMA
 
 CASES = [
     (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
@@ -32,6 +34,14 @@ def test_publish_matches_expected_sql_as_json(spark, mid_dir):
     assert all(len(d) == 8 for d in got)
 
 
+def green_message(offset, zone, when):
+    zone_text = "null" if zone is None else str(zone)
+    value = ('{"lpep_pickup_datetime": "%s", "lpep_dropoff_datetime": "%s", "PULocationID": %s, '
+             '"DOLocationID": 1, "passenger_count": 1, "trip_distance": 1.0, "tip_amount": 0.0, '
+             '"total_amount": 5.0}' % (when, when, zone_text))
+    return ("green-trips", 0, offset, dt.datetime(2025, 11, 3, 12, 0, offset), None, value)
+
+
 def test_decode_and_quarantine_split_every_message(spark, mid_dir):
     from tripline.functions.messages import decode, undecodable
     log = spark.read.parquet(f"{mid_dir}/ride_messages.parquet")
@@ -62,21 +72,11 @@ def test_slow_batches_are_not_idle_time(spark, scratch_dir):
 
 
 def test_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
-    import datetime as dt
-    from tripline.streaming.source import LOG_SCHEMA
-
-    def msg(offset, zone, when):
-        zone_text = "null" if zone is None else str(zone)
-        value = ('{"lpep_pickup_datetime": "%s", "lpep_dropoff_datetime": "%s", "PULocationID": %s, '
-                 '"DOLocationID": 1, "passenger_count": 1, "trip_distance": 1.0, "tip_amount": 0.0, '
-                 '"total_amount": 5.0}' % (when, when, zone_text))
-        return ("green-trips", 0, offset, dt.datetime(2025, 11, 3, 12, 0, offset), None, value)
-
     # Made-up topic log for the test: batch 1 has two sessions in zone 7 (8 minutes apart) and
     # one NULL-zone trip; batch 2 brings a late event at 10:04 that bridges zone 7's sessions.
-    first = [msg(0, 7, "2025-11-03 10:00:00"), msg(1, 7, "2025-11-03 10:08:00"),
-             msg(2, None, "2025-11-03 10:00:00")]
-    second = [msg(3, 7, "2025-11-03 10:04:00")]
+    first = [green_message(0, 7, "2025-11-03 10:00:00"), green_message(1, 7, "2025-11-03 10:08:00"),
+             green_message(2, None, "2025-11-03 10:00:00")]
+    second = [green_message(3, 7, "2025-11-03 10:04:00")]
     for i, rows in enumerate([first, second]):
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(
             f"{scratch_dir}/log/segment={i:04d}")
@@ -86,10 +86,18 @@ def test_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
                   str(r.session_end), r.num_trips) for r in out.collect())
     assert got == [(-1, "2025-11-03 10:00:00", "2025-11-03 10:05:00", 1),
                    (7, "2025-11-03 10:00:00", "2025-11-03 10:13:00", 3)]
-    # Sessions that are published when they close keep what they had: the late event finds the first one closed.
-    closed = jobs.closed_session_counts(spark, f"{scratch_dir}/log", root=scratch_dir, max_files_per_trigger=1, file_glob="*.parquet")
-    assert [(row.PULocationID, str(row.session_start), row.num_trips) for row in closed.collect() if row.PULocationID == 7] == [
-        (7, "2025-11-03 10:00:00", 1)]
+
+
+def test_late_event_revises_open_results_but_no_closed_session(spark, scratch_dir):
+    # Made-up topic log for the test: when 10:01 arrives, the watermark has passed the first session's end.
+    for i, times in enumerate([["10:00:00", "10:08:00"], ["10:01:00"]]):
+        rows = [green_message(10 * i + j, 7, f"2025-11-03 {when}") for j, when in enumerate(times)]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/log/segment={i:04d}")
+    log = {"root": scratch_dir, "max_files_per_trigger": 1, "file_glob": "*.parquet"}
+    revised = jobs.session_counts(spark, f"{scratch_dir}/log", **log).collect()
+    assert sorted((str(row.session_start)[11:], row.num_trips) for row in revised) == [("10:00:00", 2), ("10:08:00", 1)]
+    closed = jobs.closed_session_counts(spark, f"{scratch_dir}/log", **log).collect()
+    assert [(str(row.session_start)[11:], str(row.session_end)[11:], row.num_trips) for row in closed] == [("10:00:00", "10:05:00", 1)]
 
 
 def test_whole_green_run_with_and_without_a_stop(spark, small_dir, mid_dir):
