@@ -37,7 +37,7 @@ _COUNTED_AT_ONCE = 1 << 20
 _STEEPNESS = 3.0
 # Share of trigrams that no text of the sample has, and the variance of mean log-likelihoods between long texts.
 _UNSEEN = 0.02
-_BETWEEN_TEXTS = 0.05
+_BETWEEN_TEXTS = 0.15
 
 
 def _words(text: str) -> bytes:
