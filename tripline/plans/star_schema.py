@@ -8,8 +8,8 @@ Layers, each a function from DataFrames to a DataFrame:
 * ``zone_dimension``, ``trip_fact`` and ``vendor_dimension`` form the star;
 * ``monthly_zone_revenue`` is the reporting mart.
 
-The whole chain is one lazy plan: the lookups are broadcast after a size check,
-so data shuffles twice, once to deduplicate trips and once for the mart.
+The whole chain is one lazy plan. Where Spark broadcasts the lookups, data shuffles
+twice: once to deduplicate trips and once for the mart.
 """
 
 from __future__ import annotations
