@@ -26,7 +26,9 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-STEPS = 8
+# Scores have settled when this many rounds raise their sum by less than this share.
+ROUNDS = 8
+SETTLED = 1e-3
 # A host is blocked if distrust exceeds trust by more than this share of all starting weight.
 MARGIN = 0.0
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
@@ -69,12 +71,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("count").alias("links")))
 
 
-def host_reputation(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` after ``steps`` rounds of both random walks.
+def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``host``, ``trust``, ``distrust`` when both random walks have settled.
 
     ``seeds`` gives hosts their starting ``trust`` and ``distrust``. Weight that reaches a host without
     edges ends there. Each round is one join and one sum; hosts with very many edges are summed in part
-    before they meet.
+    before they meet. Rounds go on until they reach no new host, change no host's verdict and hardly add
+    to any score, so weight crosses chains of links of any length.
     """
     forward = edges.groupBy(F.col("source").alias("end")).agg(F.sum("links").alias("total"))
     backward = edges.groupBy(F.col("target").alias("end")).agg(F.sum("links").alias("total"))
@@ -89,14 +92,27 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damp
         F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share")))
     restart = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
                            (F.col("distrust") * (1 - damping)).alias("distrust"))
-    reputation = seeds.select("host", "trust", "distrust")
-    for _ in range(steps):
-        passed = shares.join(reputation, F.col("start") == F.col("host")).select(
-            F.col("next").alias("host"), (F.col("trust") * F.col("trust_share") * damping).alias("trust"),
-            (F.col("distrust") * F.col("distrust_share") * damping).alias("distrust"))
-        reputation = passed.union(restart).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-    return reputation
+    reputation, before = restart, None
+    while True:
+        # Scores start at the restart's weight and only rise, so their sum tells how far they still move.
+        reputation = materialized(reputation)
+        now = reputation.agg(
+            F.count_if(F.col("trust") > 0).alias("trusted"), F.count_if(F.col("distrust") > 0).alias("distrusted"),
+            F.bit_xor(F.when(_is_blocked(), F.xxhash64("host"))).alias("blocked"),
+            F.coalesce(F.sum(F.col("trust") + F.col("distrust")), none).alias("weight")).first()
+        if before is not None and now[:3] == before[:3] and now["weight"] - before["weight"] <= SETTLED * now["weight"]:
+            return reputation
+        before = now
+        for _ in range(ROUNDS):
+            passed = shares.join(reputation, F.col("start") == F.col("host")).select(
+                F.col("next").alias("host"), (F.col("trust") * F.col("trust_share") * damping).alias("trust"),
+                (F.col("distrust") * F.col("distrust_share") * damping).alias("distrust"))
+            reputation = passed.union(restart).groupBy("host").agg(
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+
+
+def _is_blocked() -> Column:
+    return F.col("distrust") - F.col("trust") > MARGIN
 
 
 def judged_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -114,7 +130,7 @@ def judged_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RUL
         F.count_if(F.col("found.verdict") == "block").alias("blocked")))
     seeds = counted.where("allowed + blocked > 0").select(
         "host", (F.col("allowed") / F.col("pages")).alias("trust"), (F.col("blocked") / F.col("pages")).alias("distrust"))
-    blocked = (host_reputation(host_edges(placed), seeds).where(F.col("distrust") - F.col("trust") > MARGIN)
+    blocked = (host_reputation(host_edges(placed), seeds).where(_is_blocked())
                .select(F.col("host").alias("blocked_host")))
     return (ruled.drop("html").join(blocked, F.col("host") == F.col("blocked_host"), "left")
             .select("page_id", "host", "path", "found.rule",
