@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TARGET_ROLE, SYSTEM_ROLE = "assistant", "system"
 
-# Sizes in tokens, estimated as words, numbers and single signs; the marks of a turn count as four.
+# Sizes in tokens, estimated from the text: up to eight letters of an alphabet, three digits or sixteen blanks
+# make a token, and any other sign is one, as are those of scripts without spaces. The marks of a turn count as four.
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
-_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"
+_TOKEN = r"[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}]{1,8}|\p{N}{1,3}|\s{2,16}|\S"
 _MARK_TOKENS = 4
 
 
@@ -97,20 +98,26 @@ def conversation_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
     lead = F.when(F.col("turns")[0]["system"], 1).otherwise(0)
     lead_tokens = F.when(F.col("turns")[0]["system"], F.col("turns")[0]["upto"]).otherwise(0)
     budget = F.greatest(F.lit(window_tokens - history_tokens) - lead_tokens, F.lit(1))
-    divided = (whole.withColumn("lead", lead)
-               .withColumn("starts", _window_starts(F.col("turns"), budget))
-               .select("conv_id", "turns", "lead", "starts", F.posexplode("starts").alias("window", "first")))
-    end = F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns"))
-    base = F.get("turns", F.col("first"))["before"]
-    history = F.filter("turns", lambda t: (t["place"] >= F.col("lead")) & (t["place"] < F.col("first"))
-                       & (base - t["before"] <= history_tokens))
-    earlier = F.when(F.col("window") > 0, F.concat(F.slice("turns", 1, F.col("lead")), history)).otherwise(
-        F.slice("turns", 1, 0))
-    masked = F.transform(earlier, lambda t: t.withField("target", F.lit(False)))
-    chosen = (divided.withColumn("earlier", masked)
-              .withColumn("fresh", F.slice("turns", F.col("first") + 1, end - F.col("first")))
-              .select("conv_id", "window", F.size("earlier").alias("repeated"),
-                      F.concat("earlier", "fresh").alias("shown")))
+    # A turn has its marks at least, so only so many turns fit into the history.
+    most_repeated = history_tokens // _MARK_TOKENS
+
+    def window(first: Column, number: Column) -> Column:
+        """The turns that a window repeats, then those it adds."""
+        oldest = F.greatest(F.col("lead"), first - most_repeated)
+        base = F.get("turns", first)["before"]
+        recent = F.filter(F.slice("turns", oldest + 1, F.greatest(first - oldest, F.lit(0))),
+                          lambda turn: base - turn["before"] <= history_tokens)
+        earlier = F.when(number > 0, F.concat(F.slice("turns", 1, F.col("lead")), recent)).otherwise(
+            F.slice("turns", 1, 0))
+        end = F.coalesce(F.get("starts", number + 1), F.size("turns"))
+        return F.struct(F.transform(earlier, lambda turn: turn.withField("target", F.lit(False))).alias("earlier"),
+                        F.slice("turns", first + 1, end - first).alias("fresh"))
+
+    # Windows are cut out before they become rows, so that no row carries more than its own turns.
+    chosen = (whole.withColumn("lead", lead).withColumn("starts", _window_starts(F.col("turns"), budget))
+              .select("conv_id", F.posexplode(F.transform("starts", window)).alias("window", "cut"))
+              .select("conv_id", "window", F.size("cut.earlier").alias("repeated"),
+                      F.concat("cut.earlier", "cut.fresh").alias("shown")))
     written = F.array_join(F.transform("shown", lambda t: F.concat(
         F.lit(TURN_START), t["role"], F.lit("\n"), t["text"], F.lit(TURN_END))), "")
     return chosen.select("conv_id", "window", written.alias("formatted"), "repeated",
