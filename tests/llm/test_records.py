@@ -94,6 +94,13 @@ def test_windows_read_back_whole_conversations_within_budget(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_budget_holds_for_scripts_without_spaces(spark):
+    # Invented turns: one sign repeated.
+    turns = spark.range(40).selectExpr("1L as conv_id", "id as turn", "'user' as role", "repeat('\u8a9e', 1200) as text")
+    sizes = [len(row["formatted"]) for row in chat.conversation_windows(turns).collect()]
+    assert len(sizes) == 40 and max(sizes) < chat.WINDOW_TOKENS
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://a.org/x?y#z", "a.org", "/x", "org/", "allow"),
     ("HTTP://WWW.Example.ORG/es/1", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -121,3 +128,11 @@ def test_reputation_spreads_over_links(spark):
     assert {row["page_id"]: row["verdict"] for row in rows} == {
         1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "allow", 7: "block"}
     assert url_filter.judged_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_distrust_crosses_a_long_chain_of_links(spark):
+    pages = [(at, f"http://host{at}.net/", f'<a href="http://host{at + 1}.net/">on</a>') for at in range(30)]
+    pages.append((30, "http://host30.net/", '<a href="http://bad.com/de/1">on</a>'))
+    pages += [(31, "http://bad.com/de/1", None), (32, "http://apart.net/", None)]
+    rows = url_filter.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [row["page_id"] for row in rows if row["verdict"] == "allow"] == [32]

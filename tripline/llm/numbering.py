@@ -16,11 +16,11 @@ PARTS = 1024
 def numbered(df: DataFrame, group: str, key: str, ties: list[str], name: str) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each value of ``group``.
 
-    Rows are spread over hash parts of ``key``; each part is numbered on its own and starts where
-    the parts before it end. ``ties`` order rows that share a key. The order depends on the rows
+    Rows are spread over hash parts of ``key`` and ``ties``, so that rows without a key of their own are
+    spread too; each part is numbered on its own and starts where the parts before it end. The order depends on the rows
     alone, not on how they were partitioned. Rows with a NULL group form a group of their own.
     """
-    part = F.pmod(F.xxhash64(key), F.lit(PARTS))
+    part = F.pmod(F.xxhash64(key, *ties), F.lit(PARTS))
     parts = df.withColumn("_part", part)
     sizes = parts.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_size_part")).count()
     before = (Window.partitionBy("_group").orderBy("_size_part")
