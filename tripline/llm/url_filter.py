@@ -29,6 +29,8 @@ DAMPING = 0.85
 # Scores have settled when this many rounds raise their sum by less than this share.
 ROUNDS = 8
 SETTLED = 1e-3
+# Hosts are far fewer than pages: their rounds run in one task for this many edges, not in as many as the pages need.
+EDGES_PER_TASK = 1_000_000
 # A host is blocked if distrust exceeds trust by more than this share of all starting weight.
 MARGIN = 0.0
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
@@ -90,8 +92,10 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING
                              none.alias("trust_share"), (F.col("links") / F.col("total")).alias("distrust_share")))
     shares = materialized(with_links.union(against_links).groupBy("start", "next").agg(
         F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share")))
+    tasks = max(1, -(-shares.count() // EDGES_PER_TASK))
+    shares = shares.coalesce(tasks)
     restart = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
-                           (F.col("distrust") * (1 - damping)).alias("distrust"))
+                           (F.col("distrust") * (1 - damping)).alias("distrust")).coalesce(tasks)
     reputation, before = restart, None
     while True:
         # Scores start at the restart's weight and only rise, so their sum tells how far they still move.
@@ -108,7 +112,7 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING
                 F.col("next").alias("host"), (F.col("trust") * F.col("trust_share") * damping).alias("trust"),
                 (F.col("distrust") * F.col("distrust_share") * damping).alias("distrust"))
             reputation = passed.union(restart).groupBy("host").agg(
-                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).coalesce(tasks)
 
 
 def _is_blocked() -> Column:
