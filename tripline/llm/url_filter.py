@@ -93,9 +93,10 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING
     shares = materialized(with_links.union(against_links).groupBy("start", "next").agg(
         F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share")))
     tasks = max(1, -(-shares.count() // EDGES_PER_TASK))
-    shares = shares.coalesce(tasks)
-    restart = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
-                           (F.col("distrust") * (1 - damping)).alias("distrust")).coalesce(tasks)
+    # Every round reads both tables again, so they are kept in as few files.
+    shares = materialized(shares.coalesce(tasks))
+    restart = materialized(seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
+                                        (F.col("distrust") * (1 - damping)).alias("distrust")).coalesce(tasks))
     reputation, before = restart, None
     while True:
         # Scores start at the restart's weight and only rise, so their sum tells how far they still move.
