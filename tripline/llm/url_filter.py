@@ -30,6 +30,7 @@ DAMPING = 0.85
 ROUNDS = 8
 SETTLED = 1e-3
 # Hosts are far fewer than pages: their rounds run in one task for this many edges, not in as many as the pages need.
+# Edges that fit one task meet their scores there, without a shuffle.
 EDGES_PER_TASK = 1_000_000
 # A host is blocked if distrust exceeds trust by more than this share of all starting weight.
 MARGIN = 0.0
@@ -109,11 +110,11 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING
             return reputation
         before = now
         for _ in range(ROUNDS):
-            passed = shares.join(reputation, F.col("start") == F.col("host")).select(
+            passed = shares.coalesce(tasks).join(reputation.coalesce(tasks), F.col("start") == F.col("host")).select(
                 F.col("next").alias("host"), (F.col("trust") * F.col("trust_share") * damping).alias("trust"),
                 (F.col("distrust") * F.col("distrust_share") * damping).alias("distrust"))
-            reputation = passed.union(restart).groupBy("host").agg(
-                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).coalesce(tasks)
+            reputation = passed.union(restart).coalesce(tasks).groupBy("host").agg(
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
 
 
 def _is_blocked() -> Column:
