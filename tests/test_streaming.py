@@ -4,8 +4,8 @@ import json
 import pytest
 
 from tests.compare import assert_matches, duck_rows
-from tripline.streaming import green_run, jobs
-from tripline.streaming.source import LOG_SCHEMA
+from tripline.streaming import green_run, jobs, zone_balance
+from tripline.streaming.source import LOG_SCHEMA, read_topic_log
 
 CASES = [
     (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
@@ -17,6 +17,7 @@ CASES = [
     (jobs.threshold_count, jobs.THRESHOLD_COUNT_SQL),
     (jobs.preview, jobs.PREVIEW_SQL),
     (jobs.hot_zone_windows, jobs.HOT_ZONE_WINDOWS_SQL),
+    (zone_balance.zone_balance, zone_balance.ZONE_BALANCE_SQL),
 ]
 
 
@@ -103,3 +104,17 @@ def test_late_event_revises_open_results_but_no_closed_session(spark, scratch_di
 def test_whole_green_run_with_and_without_a_stop(spark, small_dir, mid_dir):
     assert_matches(green_run.green_stream_run(spark, mid_dir), green_run.GREEN_STREAM_RUN_SQL, mid_dir)
     assert_matches(green_run.green_stream_run(spark, small_dir, stop_after_batches=None), green_run.GREEN_STREAM_RUN_SQL, small_dir)
+
+
+def test_zone_balance_counts_copies_once_across_restarts(spark, scratch_dir):
+    # Made-up topic log for the test: zone 7's trips all end in zone 1; the second part repeats one and brings a late one.
+    def arrive(part, rows):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/log/segment={part:04d}")
+        balance = zone_balance.update_balance(read_topic_log(spark, f"{scratch_dir}/log"), f"{scratch_dir}/balance")
+        return sorted((str(row.window_start)[11:13], *row[1:]) for row in balance.collect())
+
+    first = [green_message(0, 7, "2025-11-03 10:00:00"), green_message(1, 7, "2025-11-03 12:30:00"),
+             green_message(2, None, "2025-11-03 12:40:00"), green_message(3, 7, "2025-11-03 12:30:00")]
+    assert arrive(0, first) == [("10", 1, 0, 1, 1), ("10", 7, 1, 0, -1), ("12", 1, 0, 2, 2), ("12", 7, 1, 0, -1)]
+    second = [green_message(4, 7, "2025-11-03 10:00:00"), green_message(5, 7, "2025-11-03 10:59:59")]
+    assert arrive(1, second) == [("10", 1, 0, 2, 2), ("10", 7, 2, 0, -2), ("12", 1, 0, 2, 2), ("12", 7, 1, 0, -1)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.columns import in_window
@@ -28,11 +28,15 @@ def month_digests(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*GRAIN).agg(F.count("*").alias("trips"), F.bit_xor(F.xxhash64(values)).alias("digest"))
 
 
-def _picked_up_in(months: list[str]):
-    """Ranges of pickup times, which reach the scans of the raw trips as a month's name wouldn't."""
-    firsts = [F.lit(f"{month}-01").cast("date") for month in months]
-    return reduce(or_, [in_window("pickup_datetime", first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz"))
-                        for first in firsts])
+def picked_up_in(months: list[str | None]) -> Column:
+    """Ranges of pickup times, which reach the scans of the raw trips as a month's name wouldn't.
+
+    None stands for trips without a pickup time.
+    """
+    firsts = [F.lit(f"{month}-01").cast("date") for month in months if month is not None]
+    ranges = [in_window("pickup_datetime", first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz"))
+              for first in firsts]
+    return reduce(or_, ranges + [F.col("pickup_datetime").isNull()] * (None in months))
 
 
 def repair_fact(stored: CatalogTable, fact: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def repair_fact(stored: CatalogTable, fact: DataFrame) -> DataFrame:
     if differing:
         changes = f"{stored.folder}/changes"
         old = stored.rows(differing).select(F.struct(*CONTRACT_COLUMNS).alias("old"))
-        new = full.where(_picked_up_in(differing))
+        new = full.where(picked_up_in(differing))
         # One comparison of whole rows; it treats NULL as equal to NULL.
         compared = new.join(old, new["trip_id"] == F.col("old.trip_id"), "left").where(
             ~F.struct(*[new[column] for column in CONTRACT_COLUMNS]).eqNullSafe(F.col("old")))
