@@ -1,5 +1,8 @@
+import re
+
 from tests.compare import assert_matches
 from tripline.plans import monthly_merge as mm
+from tripline.sources.tables import read_table
 
 
 def test_month_load_matches_expected_sql(spark, mid_dir):
@@ -31,3 +34,21 @@ def test_batch_repeats_all_insert(spark, scratch_dir):
     assert target.load("2019-01") == 2
     assert target.load("2019-01") == 0
     assert target.rows().count() == 2
+
+
+def test_loads_read_one_month_and_leave_stored_rows_in_place(spark, small_dir, scratch_dir):
+    raw = mm.laid_out_by_month(read_table(spark, small_dir, "green_trips"), f"{scratch_dir}/raw")
+    month = {re.search(mm.FILE_MONTH, row[0])[1] for row in mm.month_batch(raw, "green", "2019-03").select("source_url").collect()}
+    assert month == {"2019-03"}
+    plan = mm.month_batch(raw, "green", "2019-03")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*source_month[^]]* = 2019-03", plan)
+    target = mm.MonthlyMergeTarget(spark, scratch_dir, "green", raw)
+    assert target.load("2019-03") > 0 and target.load("2019-03") == 0
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = target.table.new_rows(mm.stamp(mm.month_batch(raw, "green", "2019-04"), "green"))
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1

@@ -77,37 +77,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
      .jdbc(url, table, properties=properties or {}))
 
 
-def create_if_absent(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table with ``schema`` unless one is already there."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
-def insert_new_keys(spark: SparkSession, batch: DataFrame, target_path: str, key: str,
-                    count: bool = True) -> int | None:
-    """Insert-only merge: append batch rows whose ``key`` the target lacks.
-
-    Rows repeated inside the batch are all inserted; a rerun inserts nothing.
-    The target can be far larger than a batch, so it is never the build side:
-    first the target's key column (a pruned scan) is semi-joined with the
-    batch's distinct keys, which Spark broadcasts when small or uses for a
-    runtime Bloom filter on the target scan when not; then the batch is
-    anti-joined with that match set, which is at most the batch's size.
-    Appending never deletes the files the plan reads, and the file listing is
-    fixed when the plan starts, so the new rows cannot see themselves. With
-    ``count`` the rows inserted are returned (Parquet row counts come from file
-    footers); callers that can count more cheaply afterwards pass ``False``.
-    """
-    batch_keys = batch.select(F.col(key).alias("_seen")).distinct()
-    existing = spark.read.schema(batch.schema).parquet(target_path).select(
-        F.col(key).alias("_seen"))
-    matched = existing.join(batch_keys, "_seen", "left_semi").distinct()
-    fresh = batch.join(matched, batch[key] == matched["_seen"], "left_anti")
-    before = spark.read.parquet(target_path).count() if count else 0
-    fresh.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path).count() - before if count else None
-
-
 def swap_partitions(spark: SparkSession, staged_path: str, target_path: str,
                     partition_col: str, emptied: Sequence = (), schema=None) -> None:
     """Replace the target's partitions present in the staged table, then empty ``emptied``.

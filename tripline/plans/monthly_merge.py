@@ -5,7 +5,9 @@ Each load takes one monthly file's rows, stamps every row with a fingerprint
 reloads a staging table with them, and inserts into the service table only the
 rows whose fingerprint the table lacks. Loading the same month again therefore
 adds nothing, while repeats inside one file are all kept. Loads into one table
-run one at a time.
+run one at a time. The service table is bucketed by fingerprint, so a load moves
+only its own month; a backfill lays the raw trips out by month first, so each
+load also reads only that.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from tripline import session
 from tripline.functions.keys import row_fingerprint
 from tripline.functions.text import plain_number_text, time_text
-from tripline.operators.load import create_if_absent, insert_new_keys
+from tripline.operators.bucketed_table import BucketedTable
+from tripline.operators.load import write_replace
 from tripline.sources.tables import read_table
 
 PREFIX = {"yellow": "tpep", "green": "lpep"}
@@ -28,15 +31,28 @@ RESULT_COLUMNS = ["unique_row_id", "filename", "VendorID", "pickup_datetime", "d
 TEXT_IDS = ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"]
 
 FILE_MONTH = r"_tripdata_([0-9]{4}-[0-9]{2})\.parquet$"
+# Partition column of raw trips that are laid out by their file's month.
+SOURCE_MONTH = "source_month"
+# Buckets of a service table: a load works on them side by side, each with its share of all stored fingerprints.
+BUCKETS = 16
 
 _table_locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
 def month_batch(raw: DataFrame, service: str, month: str) -> DataFrame:
     """Rows that came from the service's file for ``month`` (by the source URL)."""
+    if SOURCE_MONTH in raw.columns:
+        raw = raw.where(F.col(SOURCE_MONTH) == month).drop(SOURCE_MONTH)
     return raw.where(F.col("source_url").endswith(f"_tripdata_{month}.parquet"))
 
 
+def laid_out_by_month(raw: DataFrame, path: str) -> DataFrame:
+    """``raw``, stored with a folder for each file's month."""
+    monthly = raw.withColumn(SOURCE_MONTH, F.regexp_extract("source_url", FILE_MONTH, 1))
+    write_replace(monthly, path, [SOURCE_MONTH], spread=SOURCE_MONTH)
+    return raw.sparkSession.read.schema(monthly.schema).parquet(path)
+
+
 def stamp(batch: DataFrame, service: str) -> DataFrame:
     """Fingerprint and file name on every row; IDs stored as text, times renamed."""
     p = PREFIX[service]
@@ -73,24 +89,25 @@ def merged_months(raw: DataFrame, service: str) -> DataFrame:
 class MonthlyMergeTarget:
     """A service table and its staging table under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, service: str, raw: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, service: str, raw: DataFrame, buckets: int = BUCKETS):
         self.spark, self.service = spark, service
-        self.table = f"{folder}/{service}_tripdata"
+        self.table = BucketedTable(spark, f"{folder}/{service}_tripdata", "unique_row_id", buckets)
         self.staging = f"{folder}/{service}_tripdata_staging"
         self.raw = raw
-        self.schema = stamp(raw.limit(0), service).schema
+        self.schema = stamp(raw.drop(SOURCE_MONTH).limit(0), service).schema
 
     def load(self, month: str, count: bool = True) -> int | None:
         """Load one month; returns the rows inserted into the service table when ``count``."""
-        with _table_locks[self.table]:
-            create_if_absent(self.spark, self.table, self.schema)
+        with _table_locks[self.table.folder]:
+            self.table.create(self.schema)
             stamped = stamp(month_batch(self.raw, self.service, month), self.service)
             stamped.write.mode("overwrite").parquet(self.staging)
-            batch = self.spark.read.schema(self.schema).parquet(self.staging)
-            return insert_new_keys(self.spark, batch, self.table, "unique_row_id", count)
+            before = self.rows().count() if count else 0
+            self.table.insert_new(self.spark.read.schema(self.schema).parquet(self.staging))
+            return self.rows().count() - before if count else None
 
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.table)
+        return self.table.rows()
 
     def rows_per_month(self) -> dict[str, int]:
         """Stored rows per source file month, in one aggregation over the table."""
@@ -100,20 +117,20 @@ class MonthlyMergeTarget:
 
 
 def monthly_merge_load(spark: SparkSession, data_dir: str, service: str = "yellow",
-                       month: str = "2019-03", root: str | None = None) -> DataFrame:
+                       month: str = "2019-03", root: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Load one month twice into an empty table; the second load adds nothing."""
     session.prepare(spark)
     target = MonthlyMergeTarget(spark, session.run_folder(spark, "monthly_merge", root),
-                                service, read_table(spark, data_dir, f"{service}_trips"))
-    target.load(month)
-    target.load(month)
+                                service, read_table(spark, data_dir, f"{service}_trips"), buckets)
+    target.load(month, count=False)
+    target.load(month, count=False)
     return target.rows().select(*RESULT_COLUMNS)
 
 
 def monthly_merge_backfill(spark: SparkSession, data_dir: str,
                            services: tuple[str, ...] = ("yellow", "green"),
                            first: str = "2019-01", last: str = "2020-12",
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Run every listed month's load in order for each service, then all of them again.
 
     Months without a published file are skipped. The month list comes from the
@@ -126,8 +143,8 @@ def monthly_merge_backfill(spark: SparkSession, data_dir: str,
                      & (F.col("year_month") >= first) & (F.col("year_month") <= last))
               .select("service", "year_month").distinct().collect())
     months = {s: sorted(r.year_month for r in listed if r.service == s) for s in services}
-    targets = {s: MonthlyMergeTarget(spark, folder, s, read_table(spark, data_dir, f"{s}_trips"))
-               for s in services}
+    targets = {s: MonthlyMergeTarget(spark, folder, s, laid_out_by_month(
+        read_table(spark, data_dir, f"{s}_trips"), f"{folder}/{s}_raw"), buckets) for s in services}
     # Every row a load inserts carries that load's file name, so per-load
     # insert counts are the per-file growth of the table across a pass: one
     # grouped count per pass instead of two counts per load.
