@@ -1,10 +1,14 @@
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches, duck_rows
+from tripline.session import STATE_PARTITIONS
 from tripline.streaming import green_run, jobs, zone_balance
+from tripline.streaming.sinks import UpsertSink
 from tripline.streaming.source import LOG_SCHEMA, read_topic_log
 
 CASES = [
@@ -72,6 +76,34 @@ def test_slow_batches_are_not_idle_time(spark, scratch_dir):
     assert len(seen) == 3 and sum(seen) == 30
 
 
+def test_a_batch_is_computed_once_and_stored_in_few_files(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    sink = UpsertSink(f"{scratch_dir}/sink", ["at", "zone"], "at")
+    for batch_id in range(2):
+        at = F.lit("2025-11-03 05:00:00").cast("timestamp").alias("at")
+        sink(spark.range(40).repartition(8).select(at, F.col("id").alias("zone"), counted("id").alias("trips")), batch_id)
+        assert len(list(Path(scratch_dir, "sink").rglob("*.parquet"))) == 1
+    assert computed.value == 80 and sink.read(spark).count() == 40
+
+
+def test_new_streams_have_no_more_state_than_cores_can_open(spark, small_dir, scratch_dir):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        jobs.late_drop_counts(spark, small_dir, root=scratch_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    parts = [path for path in Path(scratch_dir).glob("**/checkpoint/state/0/*") if path.name.isdigit()]
+    assert len(parts) == max(STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
 def test_sessions_merge_late_events_and_keep_null_zones(spark, scratch_dir):
     # Made-up topic log for the test: batch 1 has two sessions in zone 7 (8 minutes apart) and
     # one NULL-zone trip; batch 2 brings a late event at 10:04 that bridges zone 7's sessions.
