@@ -52,3 +52,17 @@ def test_loads_read_one_month_and_leave_stored_rows_in_place(spark, small_dir, s
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_loads_compare_only_with_trips_of_the_same_months(spark, small_dir, scratch_dir):
+    raw = read_table(spark, small_dir, "green_trips").where("year(lpep_pickup_datetime) = 2019 and source_url like '%2019-%'")
+    target = mm.MonthlyMergeTarget(spark, scratch_dir, "green", raw)
+    for month in ("2019-02", "2019-06", "2019-10"):
+        target.load(month)
+    stamped = mm.stamp(mm.month_batch(raw, "green", "2019-06"), "green")
+    months = {row[0] for row in stamped.select(mm.trip_month()).distinct().collect()}
+    compared = {path for path in target.table.new_rows(stamped).inputFiles() if "green_tripdata" in path and "_part=" in path}
+    assert compared and {re.search("_part=([^/]*)", path)[1] for path in compared} <= months
+    again = mm.MonthlyMergeTarget(spark, scratch_dir, "green", raw)
+    spark.sql(f"DROP TABLE {target.table.name}")
+    assert again.load("2019-06") == 0 and again.rows().count() > 0
