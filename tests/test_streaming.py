@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches, duck_rows
 from tripline.session import STATE_PARTITIONS
 from tripline.streaming import green_run, jobs, zone_balance
+from tripline.streaming.sessions import SessionSink, bucket_sums
 from tripline.streaming.sinks import UpsertSink
 from tripline.streaming.source import LOG_SCHEMA, read_topic_log
 
@@ -92,6 +93,16 @@ def test_a_batch_is_computed_once_and_stored_in_few_files(spark, scratch_dir):
     assert computed.value == 80 and sink.read(spark).count() == 40
 
 
+def test_sessions_of_a_day_lie_in_one_file(spark, scratch_dir):
+    sink = SessionSink(scratch_dir, "zone", 300)
+    for batch_id in range(2):
+        at = F.lit(f"2025-11-03 0{batch_id}:00:00").cast("timestamp")
+        zones = spark.range(40).select(F.col("id").alias("zone"), at.alias("event_time"))
+        sink(bucket_sums(zones, "zone", 300), batch_id)
+        assert len(list(Path(scratch_dir, "sessions").rglob("*.parquet"))) == 1
+    assert sink.read(spark).count() == 80
+
+
 def test_new_streams_have_no_more_state_than_cores_can_open(spark, small_dir, scratch_dir):
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
