@@ -17,7 +17,7 @@ DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 def test_stages_take_effect_and_keep_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").cache()
     kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir)
-    assert kept.columns == docs.columns and kept.count() == docs.where("text rlike '\\\\p{L}'").count()
+    assert kept.columns == [*docs.columns, "text_lang"] and kept.count() == docs.where("text rlike '\\\\p{L}'").count()
     single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), small_dir)
     assert single.columns == docs.columns
     assert 0 < single.count() == single.select("doc_id").distinct().count() < docs.count()
@@ -39,6 +39,16 @@ def test_run_encodes_what_the_stages_kept(spark, small_dir):
     assert len(unchanged) > 0.8 * len(rows)
 
 
+def test_languages_found_reach_the_tokens(spark, mid_dir, scratch_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    partly = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    partly.write.parquet(f"{scratch_dir}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, scratch_dir).select("doc_id", F.col("lang").alias("told"), "text_lang")
+    compared = tokens.join(docs, "doc_id").select((F.col("told") == F.col("lang")).cast("int").alias("right"), "text_lang")
+    assert compared.where("right is null or text_lang is null").count() == 0
+    assert compared.agg(F.avg("right")).first()[0] > 0.98
+
+
 def test_odd_documents_pass_through(spark):
     rows = [(1, None, None, None, None), (2, "", "en", "s", 0), (3, "???", "en", "s", 3), (None, "the old stone bridge", "en", None, 20),
             (4, "the old stone bridge", "en", "s", 20), (4, "the old stone bridge", "en", "s", 20)]
