@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches
+from tripline.operators.layout import write_even_files
 from tripline.plans import warehouse as wh
 
 CASES = [
@@ -37,6 +38,14 @@ def test_repartitioned_files_are_even(spark, mid_dir):
     assert sum(counts) == spark.read.parquet(f"{mid_dir}/yellow_trips.parquet").count()
 
 
+def test_rows_are_shuffled_in_pieces_smaller_than_a_file(spark, scratch_dir):
+    rows = spark.range(6400).repartition(3)
+    write_even_files(rows, f"{scratch_dir}/table", 4)
+    assert len(spark.read.parquet(f"{scratch_dir}/table").inputFiles()) == 4
+    pieces = spark.read.parquet(f"{scratch_dir}/table_pieces").groupBy("_metadata.file_name").count()
+    assert max(row["count"] for row in pieces.collect()) <= 6400 / 4 / 10
+
+
 def test_profile_lists_every_column(spark, mid_dir):
     prof = wh.table_profile(spark, mid_dir)
     yellow = prof.where(F.col("table_name") == "yellow_trips").orderBy("column_position").collect()
