@@ -55,6 +55,12 @@ def test_decode_and_quarantine_split_every_message(spark, mid_dir):
     assert undecodable(log).count() > 0
 
 
+def test_a_message_is_parsed_once_whatever_is_read_and_filtered(spark, small_dir):
+    from tripline.functions.messages import decode
+    trips = decode(spark.read.parquet(f"{small_dir}/ride_messages.parquet")).where("event_time is not null and PULocationID > 7")
+    assert trips._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_threshold_count_stops_when_idle(spark, mid_dir):
     import time
     began = time.monotonic()
