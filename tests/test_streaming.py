@@ -99,6 +99,24 @@ def test_a_batch_is_computed_once_and_stored_in_few_files(spark, scratch_dir):
     assert computed.value == 80 and sink.read(spark).count() == 40
 
 
+def test_changed_days_are_written_once(spark, scratch_dir):
+    sink = UpsertSink(f"{scratch_dir}/sink", ["at"], "at")
+    for batch_id, days in enumerate([(3, 4), (4, 5)]):
+        rows = [(dt.datetime(2025, 11, day, 5), batch_id) for day in days]
+        sink(spark.createDataFrame(rows, "at timestamp, trips int"), batch_id)
+    assert sorted((row["at"].day, row["trips"]) for row in sink.read(spark).collect()) == [(3, 0), (4, 1), (5, 1)]
+    assert [path.name for path in Path(scratch_dir).iterdir()] == ["sink"]
+
+
+def test_published_files_follow_each_other_in_time(spark, scratch_dir):
+    messages = [green_message(0, 7, f"2019-10-{day:02d} 10:00:00")[-1:] for day in (9, 1, 5, 3, 8, 2, 7, 4, 6)]
+    green_run.publish(spark.createDataFrame(messages, "value string"), f"{scratch_dir}/topic", files=3)
+    day = F.substring(F.get_json_object("value", "$.lpep_pickup_datetime"), 1, 10)
+    files = spark.read.parquet(f"{scratch_dir}/topic").groupBy(F.input_file_name()).agg(F.min(day), F.max(day)).collect()
+    stretches = sorted(row[1:] for row in files)
+    assert len(files) == 3 and all(older[1] < newer[0] for older, newer in zip(stretches, stretches[1:]))
+
+
 def test_sessions_of_a_day_lie_in_one_file(spark, scratch_dir):
     sink = SessionSink(scratch_dir, "zone", 300)
     for batch_id in range(2):
