@@ -110,3 +110,10 @@ def test_columns_named_like_the_stages_own_keep_their_values(spark, small_dir):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert kept.select("_key", "kept_key", "placed_key", "place_in_mix").distinct().collect() == [("mine",) * 4]
+
+
+def test_the_language_stage_judges_each_text_in_one_python_worker(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    known = corpus_pipeline.keep_known_languages(spark, docs, small_dir)
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
